@@ -5,8 +5,8 @@ from ONE ``groupBy(customer_id)``: every aggregate is algebraic, so Spark
 combines them map-side before the shuffle and a customer holding a third of
 all rows costs no more than any other. The snapshot instant is the maximum
 of the per-customer maxima (the NULL-key group included, so rows without a
-customer still move the snapshot) and reaches every row as a one-row
-broadcast.
+customer still move the snapshot) and reaches every row as a scalar
+subquery.
 """
 
 from __future__ import annotations
@@ -66,11 +66,15 @@ def snapshot_of(aggregates: DataFrame) -> DataFrame:
 
 
 def with_recency(aggregates: DataFrame) -> DataFrame:
-    """Attach ``recency`` (whole 24-hour periods to the snapshot, plus one) to non-null customers."""
-    snap = F.broadcast(snapshot_of(aggregates))
+    """Attach ``recency`` (whole 24-hour periods to the snapshot, plus one) to non-null customers.
+
+    The latest event time is a scalar subquery: Spark runs it once and inlines
+    the value, so no join is planned.
+    """
+    latest = aggregates.agg(F.max("last_event_time")).scalar()
     customers = aggregates.where(F.col("customer_id").isNotNull())
-    return customers.crossJoin(snap).withColumn(
-        "recency", whole_days(F.col("last_event_time"), F.col("latest_event_time")) + F.lit(1)
+    return customers.withColumn(
+        "recency", whole_days(F.col("last_event_time"), latest) + F.lit(1)
     ).withColumn("monetary", F.col("total_transaction_value"))
 
 
