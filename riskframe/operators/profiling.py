@@ -159,9 +159,11 @@ def histogram(spark: SparkSession, df: DataFrame, col: str = "amount", bins: int
 def density(spark: SparkSession, df: DataFrame, col: str = "amount", points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on ``points`` evenly spaced points.
 
-    Amounts are first collapsed to (value, multiplicity), then all points are
-    summed in ONE aggregate with one sum per point, so there is no join of
-    rows to grid points and the work per distinct value is ``points`` kernels.
+    Amounts are first collapsed to (value, multiplicity). Each distinct value
+    then contributes one kernel term per grid point; the terms are generated
+    and summed by point inside the same task (map-side partial aggregation),
+    so only ``points`` partial sums per task are shuffled. The work is linear
+    in the distinct values: the grid has a fixed size.
     """
     x = _clean(df, col)
     r = x.agg(
@@ -174,24 +176,17 @@ def density(spark: SparkSession, df: DataFrame, col: str = "amount", points: int
     h = float(r.s) * n ** (-1 / 5)
     grid = [lo + j * (hi - lo) / (points - 1) for j in range(points)]
     grid[-1] = hi
-    distinct = x.groupBy("x").agg(F.count(F.lit(1)).cast("double").alias("m"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = distinct.agg(
-        *[
-            F.sum(F.col("m") * F.exp(-F.pow((F.lit(g) - F.col("x")) / F.lit(h), 2) / 2)).alias(f"d{j}")
-            for j, g in enumerate(grid)
-        ]
+    distinct = x.groupBy("x").agg(F.count(F.lit(1)).cast("double").alias("m"))
+    terms = distinct.select("x", "m", F.posexplode(F.array(*[F.lit(g) for g in grid])).alias("point", "gx"))
+    kernel = F.col("m") * F.exp(-F.pow((F.col("gx") - F.col("x")) / F.lit(h), 2) / 2)
+    sums = terms.groupBy("point").agg(F.first("gx").alias("x"), F.sum(kernel).alias("_s"))
+    return sums.select(
+        F.col("point").cast("int").alias("point"),
+        "x",
+        (F.col("_s") * F.lit(norm)).alias("density"),
+        F.lit(h).alias("bandwidth"),
     )
-    entries = [
-        F.struct(
-            F.lit(j).alias("point"),
-            F.lit(g).alias("x"),
-            (F.col(f"d{j}") * F.lit(norm)).alias("density"),
-            F.lit(h).alias("bandwidth"),
-        )
-        for j, g in enumerate(grid)
-    ]
-    return sums.select(F.inline(F.array(*entries)))
 
 
 def category_counts(df: DataFrame, col: str = "product_category") -> DataFrame:

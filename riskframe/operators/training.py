@@ -182,11 +182,17 @@ def logistic_pipeline(scaler, n_rows: int, c: float = 1.0, features: list[str] =
 
 
 def forest_pipeline(scaler, trees: int = 100, seed: int = 42, features: list[str] = FEATURES, label: str = LABEL) -> Pipeline:
-    """Random forest with unlimited-like depth and floor(sqrt(d)) features per split."""
+    """Random forest with deep trees (depth up to 30) and floor(sqrt(d)) features per split.
+
+    Node ids are cached and checkpointed with the trees, and up to 1 GiB of
+    split statistics is gathered per pass, so a level of many trees takes
+    one pass over the rows instead of several.
+    """
     per_split = str(max(1, math.isqrt(len(features))))
     rf = RandomForestClassifier(
-        featuresCol="features", labelCol=label, numTrees=trees, maxDepth=30, maxBins=256,
+        featuresCol="features", labelCol=label, numTrees=trees, maxDepth=30, maxBins=128,
         featureSubsetStrategy=per_split, seed=seed, minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
     return Pipeline(stages=[standardizer(scaler, features), assembler(features), rf])
 

@@ -37,7 +37,12 @@ def score_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = N
 
 
 def score_customers_from_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current features of every customer with a valid time, scored by the served model."""
+    """Current features of every customer with a valid time, scored by the served model.
+
+    A customer whose values are all missing has no mean value; the model gets
+    0 there, as it gets 0 for that customer's sum and count.
+    """
     model = served_model(spark, tables_dir)
     feats = feature_ops.customer_features(transactions(spark, tables_dir)).where(F.col("recency").isNotNull())
+    feats = feats.fillna(0.0, subset=["avg_transaction_value"])
     return score_rows(model, feats, ["customer_id"])
