@@ -4,8 +4,8 @@ Recency, frequency and monetary value (RFM) and the value statistics come
 from ONE ``groupBy(customer_id)``: every aggregate is algebraic, so Spark
 combines them map-side before the shuffle and a customer holding a third of
 all rows costs no more than any other. The snapshot instant is the maximum
-of the per-customer maxima (the NULL-key group included, so rows without a
-customer still move the snapshot) and reaches every row as a scalar
+of the valid event times over every row (rows without a customer still
+move the snapshot), a global aggregate that reaches every row as a scalar
 subquery.
 """
 
@@ -26,6 +26,10 @@ VALUE_COLUMNS = [
 RFM_COLUMNS = ["recency", "frequency", "monetary"]
 
 
+def _event_time(time_col: str, time_is_text: bool):
+    return parse_event_time(F.col(time_col)) if time_is_text else F.col(time_col).cast("timestamp")
+
+
 def customer_aggregates(
     transactions: DataFrame,
     customer_col: str = "customer_id",
@@ -40,11 +44,10 @@ def customer_aggregates(
     non-null transaction ids (repeats included); the value statistics skip
     NULL and NaN values.
     """
-    ts = parse_event_time(F.col(time_col)) if time_is_text else F.col(time_col).cast("timestamp")
     rows = transactions.select(
         F.col(customer_col).alias("customer_id"),
         F.col(id_col).alias("_id"),
-        ts.alias("_t"),
+        _event_time(time_col, time_is_text).alias("_t"),
         nan_to_null(F.col(value_col)).alias("_v"),
     )
     return rows.groupBy("customer_id").agg(
@@ -57,33 +60,47 @@ def customer_aggregates(
     )
 
 
-def snapshot_of(aggregates: DataFrame) -> DataFrame:
-    """One row: the latest valid event time and the snapshot 24 hours later."""
-    latest = F.max("last_event_time")
-    return aggregates.agg(latest.alias("latest_event_time")).select(
-        "latest_event_time", plus_one_day(F.col("latest_event_time")).alias("snapshot_time")
-    )
+def latest_event_time(transactions: DataFrame, time_col: str = "transaction_start_time", time_is_text: bool = True) -> DataFrame:
+    """One row, one column: the latest valid event time over every row (customer or not).
+
+    A global ``max`` combined map-side: one narrow pass over one column.
+    """
+    return transactions.agg(F.max(_event_time(time_col, time_is_text)).alias("latest_event_time"))
+
 
+def snapshot_of(latest: DataFrame) -> DataFrame:
+    """The latest event time and the snapshot 24 hours later."""
+    return latest.select("latest_event_time", plus_one_day(F.col("latest_event_time")).alias("snapshot_time"))
 
-def with_recency(aggregates: DataFrame) -> DataFrame:
+
+def with_recency(aggregates: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Attach ``recency`` (whole 24-hour periods to the snapshot, plus one) to non-null customers.
 
-    The latest event time is a scalar subquery: Spark runs it once and inlines
-    the value, so no join is planned.
+    ``latest`` is a one-row frame of the latest event time; by default it is
+    taken from the aggregates themselves (the NULL-key group included). It
+    enters as a scalar subquery: Spark runs it once and inlines the value, so
+    no join is planned.
     """
-    latest = aggregates.agg(F.max("last_event_time")).scalar()
+    if latest is None:
+        latest = aggregates.agg(F.max("last_event_time").alias("latest_event_time"))
+    latest_value = latest.select("latest_event_time").scalar()
     customers = aggregates.where(F.col("customer_id").isNotNull())
     return customers.withColumn(
-        "recency", whole_days(F.col("last_event_time"), latest) + F.lit(1)
+        "recency", whole_days(F.col("last_event_time"), latest_value) + F.lit(1)
     ).withColumn("monetary", F.col("total_transaction_value"))
 
 
+def _time_args(cols: dict) -> dict:
+    return {k: v for k, v in cols.items() if k in ("time_col", "time_is_text")}
+
+
 def snapshot_date(transactions: DataFrame, **cols) -> DataFrame:
-    return snapshot_of(customer_aggregates(transactions, **cols))
+    return snapshot_of(latest_event_time(transactions, **_time_args(cols)))
 
 
 def rfm_features(transactions: DataFrame, **cols) -> DataFrame:
-    return with_recency(customer_aggregates(transactions, **cols)).select("customer_id", *RFM_COLUMNS)
+    latest = latest_event_time(transactions, **_time_args(cols))
+    return with_recency(customer_aggregates(transactions, **cols), latest).select("customer_id", *RFM_COLUMNS)
 
 
 def value_statistics(transactions: DataFrame, **cols) -> DataFrame:
@@ -96,11 +113,16 @@ def value_statistics(transactions: DataFrame, **cols) -> DataFrame:
 
 def customer_features(transactions: DataFrame, **cols) -> DataFrame:
     """The seven model features per customer (value statistics beside RFM, no join needed)."""
-    return with_recency(customer_aggregates(transactions, **cols)).select(
+    latest = latest_event_time(transactions, **_time_args(cols))
+    return with_recency(customer_aggregates(transactions, **cols), latest).select(
         "customer_id", *VALUE_COLUMNS, *RFM_COLUMNS
     )
 
 
 def customer_lookup(transactions: DataFrame, customer: str, **cols) -> DataFrame:
-    """Features of one customer; the snapshot still comes from every row."""
+    """Features of one customer; the snapshot still comes from every row.
+
+    The customer filter reaches the Parquet scan, so only that customer's
+    rows are aggregated; the snapshot scan reads one column of every row.
+    """
     return customer_features(transactions, **cols).where(F.col("customer_id") == F.lit(customer))
