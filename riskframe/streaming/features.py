@@ -20,12 +20,17 @@ from riskframe.streaming import keyed
 from riskframe.streaming.sources import run_available
 
 
-def customer_state_query(stream: DataFrame, table: str, checkpoint: str):
+ORDER = [keyed.BATCH_COLUMN]
+
+
+def customer_state_query(stream: DataFrame, table: str, checkpoint: str, compact_every: int | None = 50):
     """A ready-to-start writer that keeps the per-customer aggregates of ``stream`` in ``table``."""
     aggregates = feature_ops.customer_aggregates(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed.write_batch(batch, table, batch_id)
+        if keyed.due(batch_id, compact_every):
+            keyed.compact(batch.sparkSession, table, ["customer_id"], [F.col(c) for c in ORDER], batch_id)
 
     return (
         aggregates.writeStream.outputMode("update")
@@ -34,12 +39,12 @@ def customer_state_query(stream: DataFrame, table: str, checkpoint: str):
     )
 
 
-def run_customer_state(stream: DataFrame, table: str, checkpoint: str) -> None:
-    run_available(customer_state_query(stream, table, checkpoint))
+def run_customer_state(stream: DataFrame, table: str, checkpoint: str, compact_every: int | None = 50) -> None:
+    run_available(customer_state_query(stream, table, checkpoint, compact_every))
 
 
 def current_aggregates(spark: SparkSession, table: str) -> DataFrame:
-    cur = keyed.current(spark, table, ["customer_id"], [F.col(keyed.BATCH_COLUMN)])
+    cur = keyed.current(spark, table, ["customer_id"], [F.col(c) for c in ORDER])
     return cur.drop(keyed.BATCH_COLUMN)
 
 

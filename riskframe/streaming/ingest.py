@@ -24,16 +24,20 @@ VERSION_ORDER = ["received_at", "value"] + [
 """Merge order of clean versions; the parsed event time sorts as its text does."""
 
 
-def ingest_query(stream: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str):
+def ingest_query(stream: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str,
+                 compact_every: int | None = 50):
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed.write_batch(quality_ops.quarantined_with_reason(batch), quarantine_table, batch_id)
         keyed.write_batch(quality_ops.latest_versions(batch), clean_table, batch_id)
+        if keyed.due(batch_id, compact_every):
+            keyed.compact(batch.sparkSession, clean_table, ["transaction_id"], [F.col(c) for c in VERSION_ORDER], batch_id)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
 
 
-def run_ingest(stream: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str) -> None:
-    run_available(ingest_query(stream, clean_table, quarantine_table, checkpoint))
+def run_ingest(stream: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str,
+               compact_every: int | None = 50) -> None:
+    run_available(ingest_query(stream, clean_table, quarantine_table, checkpoint, compact_every))
 
 
 def current_clean(spark: SparkSession, clean_table: str) -> DataFrame:

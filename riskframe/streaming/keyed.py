@@ -2,10 +2,15 @@
 
 Each micro-batch writes its rows to ``<table>/log/micro_batch=<n>``; readers
 keep, per key, the row that wins the merge order. With the order
-``micro_batch`` the newest write wins (an upsert); with a content order such as
-``(received_at, value, ...)`` the merge is commutative, so late or replayed
-rows can never move a key backwards. ``compact`` folds the log into a base
-snapshot so reads stay proportional to the number of keys.
+``micro_batch`` the newest write wins (an upsert); with a content order such
+as ``(received_at, value, ...)`` the merge is commutative, so late or
+replayed rows can never move a key backwards.
+
+Every so many batches the job folds the table into ``base/micro_batch=<n>``.
+Readers take the newest base and only the log partitions after it (partition
+pruning on ``micro_batch``), so a read costs the number of keys plus the
+recent batches, however long the stream has run. Nothing is deleted: older
+partitions simply stop being read.
 """
 
 from __future__ import annotations
@@ -23,6 +28,21 @@ def write_batch(batch: DataFrame, table: str, batch_id: int, part: str = "log")
     batch.write.mode("overwrite").parquet(f"{table}/{part}/{BATCH_COLUMN}={batch_id}")
 
 
+def _latest_base(spark: SparkSession, table: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table}/base")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith(f"{BATCH_COLUMN}=") and fs.exists(done):
+            ids.append(int(name.split("=", 1)[1]))
+    return max(ids) if ids else None
+
+
 def log_rows(spark: SparkSession, table: str, part: str = "log") -> DataFrame | None:
     path = f"{table}/{part}"
     if not workspace.exists(spark, path):
@@ -39,16 +59,26 @@ def latest(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
 
 
 def current(spark: SparkSession, table: str, key: list[str], order: list[Column]) -> DataFrame | None:
-    """The merged table: base snapshot (if any) and every logged batch."""
-    parts = [df for df in (log_rows(spark, table, "base"), log_rows(spark, table, "log")) if df is not None]
+    """The merged table: the newest base snapshot and the batches logged after it."""
+    base_id = _latest_base(spark, table)
+    parts = []
+    if base_id is not None:
+        parts.append(spark.read.parquet(f"{table}/base/{BATCH_COLUMN}={base_id}").withColumn(BATCH_COLUMN, F.lit(base_id)))
+    log = log_rows(spark, table, "log")
+    if log is not None:
+        parts.append(log.where(F.col(BATCH_COLUMN) > F.lit(base_id)) if base_id is not None else log)
     if not parts:
         return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return latest(rows, key, order)
 
 
 def compact(spark: SparkSession, table: str, key: list[str], order: list[Column], upto_batch: int) -> None:
-    """Fold the log up to ``upto_batch`` into a new base written at that batch id."""
+    """Fold everything up to ``upto_batch`` into a base snapshot written at that batch id."""
     merged = current(spark, table, key, order)
     if merged is not None:
-        write_batch(merged.withColumn("compacted_at", F.lit(upto_batch)), table, upto_batch, part="base")
+        merged.drop(BATCH_COLUMN).write.mode("overwrite").parquet(f"{table}/base/{BATCH_COLUMN}={upto_batch}")
+
+
+def due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and batch_id % every == every - 1
