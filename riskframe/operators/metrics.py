@@ -8,7 +8,9 @@ which needs, for every distinct score, the negatives below it. Instead of a
 window over a whole run (one task per run), scores are first collapsed to
 (run, score, pos, neg), then cut into equal-width score buckets: bucket
 totals (a few thousand rows per run) give the negatives below each bucket,
-and a window partitioned by (run, bucket) gives the rest.
+and a window partitioned by (run, bucket) gives the rest. The per-run and
+per-bucket tables are joined without hints: adaptive execution broadcasts
+them when their measured size is small and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def roc_auc(scores: DataFrame, run_col: str = "run_id", buckets: int = AUC_BUCKE
     )
     span = F.col("_hi") / 2 - F.col("_lo") / 2
     pos_in_range = F.when(span > 0, (F.col("score") / 2 - F.col("_lo") / 2) / span * F.lit(float(buckets))).otherwise(F.lit(0.0))
-    bucketed = per_score.join(F.broadcast(ranges.select(run_col, "_lo", "_hi")), run_col).withColumn(
+    bucketed = per_score.join(ranges.select(run_col, "_lo", "_hi"), run_col).withColumn(
         "_b", F.least(F.floor(pos_in_range), F.lit(buckets - 1)).cast("int")
     )
     totals = bucketed.groupBy(run_col, "_b").agg(F.sum("neg").alias("_bneg"))
@@ -61,7 +63,7 @@ def roc_auc(scores: DataFrame, run_col: str = "run_id", buckets: int = AUC_BUCKE
     ).drop("_bneg")
     within = Window.partitionBy(run_col, "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     contrib = (
-        bucketed.join(F.broadcast(offsets), [run_col, "_b"])
+        bucketed.join(offsets, [run_col, "_b"])
         .withColumn("_below", F.col("_neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0)))
         .select(run_col, (F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_c"))
         .groupBy(run_col)
