@@ -4,8 +4,8 @@ The split is exact and repeatable without sorting a whole class in one task.
 Each row gets a seeded 64-bit hash; its top 12 bits are an order-preserving
 bucket. Counting rows per (label, bucket) — at most 4096 rows per label —
 tells which buckets fall wholly in the test share, which wholly in the train
-share, and which single bucket per label straddles the quota; only the rows
-of that bucket are ranked, by a window partitioned by (label, bucket).
+share, and which single bucket per label straddles the quota; only the
+distinct rows of that bucket are ranked.
 
 Classifiers are ``pyspark.ml`` pipelines: a ``SQLTransformer`` that
 standardises with constants fitted on the training rows (it survives save,
@@ -115,13 +115,23 @@ def split_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
 
 
+SPLIT_CHUNK_ROWS = 100_000
+
+
 def stratified_split(df: DataFrame, label: str = LABEL, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Every row with ``split`` = 'train' or 'test'; per-label sizes are exact.
 
     Within a label the rows with the lowest (hash, row) order form the test
-    set, so the result depends only on the seed and the rows.
+    set, so the result depends only on the seed and the rows. Rows outside
+    the one boundary bucket per label are assigned by a narrow projection.
+    Rows of the boundary bucket are collapsed map-side into (distinct row,
+    copies), the distinct rows are ranked by a window partitioned by
+    (label, bucket), and each distinct row's test and train copies are
+    regenerated in chunks of at most ``SPLIT_CHUNK_ROWS``; so even a row
+    repeated across a third of the table never lands in one task.
     """
     bits = SPLIT_BUCKET_BITS
+    cols = df.columns
     hashed = df.withColumn("_h", split_hash(df, seed)).withColumn(
         "_b", (F.shiftright(F.col("_h"), 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
     )
@@ -141,22 +151,32 @@ def stratified_split(df: DataFrame, label: str = LABEL, test_share: float = 0.2,
             seen += buckets[b]
         boundary[k] = (cut, rest)
     lab, b = F.col(label), F.col("_b")
-    below = F.lit(False)
-    at_cut = F.lit(False)
+    below, at_cut = F.lit(False), F.lit(False)
     for k, (cut, _) in boundary.items():
         below = below | ((lab == F.lit(k)) & (b < F.lit(cut)))
         at_cut = at_cut | ((lab == F.lit(k)) & (b == F.lit(cut)))
+    settled = hashed.where(~at_cut).select(*cols, F.when(below, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+
     rest_by_label = F.create_map(*[x for k, (_, rest) in boundary.items() for x in (F.lit(k), F.lit(rest))])
-    settled = hashed.where(~at_cut).withColumn("split", F.when(below, F.lit("test")).otherwise(F.lit("train")))
-    order = [F.col("_h")] + [F.col(c) for c in df.columns]
-    w = Window.partitionBy(label, "_b").orderBy(*order)
-    ranked = (
-        hashed.where(at_cut)
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("split", F.when(F.col("_rn") <= rest_by_label[lab], F.lit("test")).otherwise(F.lit("train")))
-        .drop("_rn")
-    )
-    return settled.unionByName(ranked).drop("_h", "_b")
+    items = hashed.where(at_cut).groupBy(*cols, "_h", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(label, "_b").orderBy("_h", *cols).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = items.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    tests = F.least(F.greatest(rest_by_label[lab] - F.col("_before"), F.lit(0)), F.col("_c"))
+    sides = ranked.select(
+        *cols,
+        F.inline(F.array(
+            F.struct(F.lit("test").alias("split"), tests.alias("_k")),
+            F.struct(F.lit("train").alias("split"), (F.col("_c") - tests).alias("_k")),
+        )),
+    ).where(F.col("_k") > 0)
+    chunk = F.lit(SPLIT_CHUNK_ROWS)
+    chunks = sides.select(
+        *cols, "split", "_k", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_k") / chunk).cast("long") - 1)).alias("_i")
+    ).withColumn("_len", F.least(chunk, F.col("_k") - F.col("_i") * chunk))
+    copies = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], "split", "_i")).select(
+        *cols, "split", F.explode(F.array_repeat(F.lit(0), F.col("_len").cast("int"))).alias("_x")
+    ).drop("_x")
+    return settled.unionByName(copies)
 
 
 def standardizer(scaler: dict[str, tuple[float, float]], features: list[str] = FEATURES) -> SQLTransformer:

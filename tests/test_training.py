@@ -99,3 +99,17 @@ def test_train_select_and_score(spark, sf001):
     assert {r.request_id for r in rows} == valid and len(rows) == len(valid)
     customers = scoring.score_customers_from_transactions(spark, sf001)
     assert customers.where(F.col("risk_probability").isNull()).count() == 0
+
+
+def test_split_of_a_hot_repeated_row_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(ops, "SPLIT_CHUNK_ROWS", 7)
+    rows = [("hot", 0)] * 1000 + [(f"c{i}", 0) for i in range(10)] + [(f"p{i}", 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "customer_id string, is_high_risk int")
+    out = ops.stratified_split(df)
+    got = {(r.hot, r.is_high_risk, r.split): r["count"]
+           for r in out.groupBy((F.col("customer_id") == "hot").alias("hot"), "is_high_risk", "split").count().collect()}
+    quotas = ops.split_quotas({0: 1010, 1: 40})
+    assert sum(v for (h, y, s), v in got.items() if y == 0 and s == "test") == quotas[0][1]
+    assert sum(v for (h, y, s), v in got.items() if y == 1 and s == "test") == quotas[1][1]
+    assert sum(got.values()) == len(rows)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, ops.stratified_split(df.repartition(5)).collect()))
