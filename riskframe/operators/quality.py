@@ -117,26 +117,22 @@ def latest_versions(tx: DataFrame) -> DataFrame:
     return best.select(*out)
 
 
-def ingest_counts(tx: DataFrame) -> DataFrame:
-    """One row: input rows, quarantined rows, identical replays, corrections and clean ids."""
-    valid = tx.where(~is_invalid_event_time(F.col("transaction_start_time")))
-    versions = valid.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+def ingest_counts(tx: DataFrame) -> dict:
+    """Input rows, quarantined rows, identical replays, corrections and clean ids.
+
+    Two aggregates, each read once on the driver as a single row: a narrow
+    count over the input, and replays and corrections from the versions per
+    id (the grouping folds identical replays map-side).
+    """
+    bad = is_invalid_event_time(F.col("transaction_start_time"))
+    totals = tx.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(bad).alias("quarantined")).collect()[0]
+    versions = tx.where(~bad).groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("_n").alias("_deliveries"), F.count(F.lit(1)).alias("_versions")
     )
     ids = per_id.agg(
-        F.coalesce(F.sum(F.col("_deliveries") - F.col("_versions")), F.lit(0)).alias("replays"),
-        F.coalesce(F.sum(F.col("_versions") - 1), F.lit(0)).alias("corrections"),
+        F.coalesce(F.sum(F.col("_deliveries") - F.col("_versions")), F.lit(0)).cast("long").alias("replays"),
+        F.coalesce(F.sum(F.col("_versions") - 1), F.lit(0)).cast("long").alias("corrections"),
         F.count(F.lit(1)).alias("clean_rows"),
-    )
-    totals = tx.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(is_invalid_event_time(F.col("transaction_start_time"))).alias("quarantined"),
-    )
-    return totals.select(
-        "input_rows",
-        "quarantined",
-        ids.select("replays").scalar().cast("long").alias("replays"),
-        ids.select("corrections").scalar().cast("long").alias("corrections"),
-        ids.select("clean_rows").scalar().alias("clean_rows"),
-    )
+    ).collect()[0]
+    return {**totals.asDict(), **ids.asDict()}

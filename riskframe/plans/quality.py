@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import quality as ops
@@ -32,8 +34,8 @@ def ingest(tx: DataFrame, output_dir: str) -> dict:
     ops.latest_versions(tx).write.mode("overwrite").parquet(f"{output_dir}/clean")
     ops.quarantined_with_reason(tx).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     counts = ops.ingest_counts(tx)
-    counts.write.mode("overwrite").json(f"{output_dir}/report")
-    return spark.read.json(f"{output_dir}/report").collect()[0].asDict()
+    workspace.write_text(spark, f"{output_dir}/report.json", json.dumps(counts))
+    return counts
 
 
 def transaction_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

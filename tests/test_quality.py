@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from riskframe.plans import quality, runs
@@ -22,9 +24,10 @@ def test_ingest_matches_reference_sql(spark, request, folder, tmp_path):
     df = quality.transaction_ingest(spark, tables_dir, str(tmp_path / "ingest"))
     assert df.groupBy("transaction_id").count().where("count > 1").count() == 0
     assert_matches_sql(df, tables_dir, quality.TRANSACTION_INGEST_SQL)
-    report = spark.read.json(str(tmp_path / "ingest" / "report")).collect()[0]
-    assert report.clean_rows == df.count()
-    assert report.quarantined == spark.read.parquet(str(tmp_path / "ingest" / "quarantine")).count()
+    report = json.loads((tmp_path / "ingest" / "report.json").read_text())
+    assert report["clean_rows"] == df.count()
+    assert report["quarantined"] == spark.read.parquet(str(tmp_path / "ingest" / "quarantine")).count()
+    assert report["input_rows"] == report["quarantined"] + report["clean_rows"] + report["replays"] + report["corrections"]
 
 
 def test_run_parameters(spark, sf001):
