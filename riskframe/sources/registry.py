@@ -25,9 +25,10 @@ def key_for(fingerprint: str, **params) -> str:
 
 
 def lookup(spark: SparkSession, kind: str, key: str) -> str | None:
-    """Folder of a complete stored result, or None."""
+    """Folder of a complete stored result, or None (also when that folder has gone)."""
     pointer = workspace.read_text(spark, workspace.workspace(spark, kind, key, MARKER))
-    return pointer.strip() if pointer else None
+    folder = pointer.strip() if pointer else None
+    return folder if folder and workspace.exists(spark, folder) else None
 
 
 def new_folder(spark: SparkSession, kind: str, key: str) -> str:

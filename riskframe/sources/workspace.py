@@ -104,15 +104,3 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
         status = fs.getFileStatus(p)
         parts.append(f"{fs.makeQualified(p).toString()}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
     return uuid.uuid5(uuid.NAMESPACE_URL, "|".join(parts)).hex[:16]
-
-
-__all__ = [
-    "checkpoint_root",
-    "ensure_checkpoint_dir",
-    "workspace",
-    "fresh_folder",
-    "write_text",
-    "read_text",
-    "exists",
-    "input_fingerprint",
-]

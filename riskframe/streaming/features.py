@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators import features as feature_ops
 from riskframe.streaming import keyed
@@ -59,5 +58,3 @@ def current_customer_features(spark: SparkSession, table: str) -> DataFrame:
 def current_rfm(spark: SparkSession, table: str) -> DataFrame:
     return current_customer_features(spark, table).select("customer_id", *feature_ops.RFM_COLUMNS)
 
-
-__all__ = ["StreamingQuery", "customer_state_query", "run_customer_state", "current_customer_features", "current_rfm"]

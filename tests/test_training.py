@@ -80,7 +80,7 @@ def test_logistic_matches_newton_solve(spark, sf001):
     z = (x - x.mean(axis=0)) / sd
     w = _newton(z, rows[LABEL].to_numpy(float))
     got = np.array([coef[c] for c in FEATURES] + [coef["intercept"]])
-    assert np.allclose(got, w, rtol=1e-4, atol=1e-4)
+    assert np.allclose(got, w, rtol=1e-5, atol=1e-5)
 
 
 def test_train_select_and_score(spark, sf001):
