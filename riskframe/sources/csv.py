@@ -76,3 +76,83 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     if missing or unknown or len(set(header)) != len(header):
         raise HeaderMismatch(f"CSV header does not match: missing {missing}, unknown {unknown}")
     return raw.select(*[_cast(f.name, f.dataType) for f in schema.fields])
+
+
+def snake_case(name: str) -> str:
+    """``TransactionStartTime`` -> ``transaction_start_time``; snake-case names pass unchanged."""
+    out = []
+    for i, ch in enumerate(name.strip()):
+        if ch.isupper() and i > 0 and (not name[i - 1].isupper() or (i + 1 < len(name) and name[i + 1].islower())):
+            out.append("_")
+        out.append(ch.lower())
+    return "".join(out).replace("__", "_")
+
+
+TRANSACTION_TYPES = {
+    "country_code": T.IntegerType(),
+    "amount": T.DoubleType(),
+    "value": T.DoubleType(),
+    "pricing_strategy": T.IntegerType(),
+    "fraud_result": T.IntegerType(),
+    "received_at": T.TimestampType(),
+}
+"""Typed columns of a raw transaction file; every other column stays text."""
+
+TRANSACTION_REQUIRED = ["transaction_id", "customer_id", "transaction_start_time", "value"]
+
+
+def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        raise FileNotFoundError(f"no CSV input at {path}")
+    raw = (
+        spark.read.options(**{k: v for k, v in _OPTIONS.items() if k != "emptyValue"})
+        .option("emptyValue", EMPTY_TEXT_MARK)
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
+    if len(set(renamed.columns)) != len(renamed.columns):
+        raise HeaderMismatch(f"CSV header names collide after normalising: {raw.columns}")
+    return renamed
+
+
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A raw transaction file with a header (CamelCase or snake_case names).
+
+    Columns bind by name; the four the features need must be present, known
+    numeric columns are cast, and any other column is kept as text. Text
+    ``NA``, ``None`` and ``null`` count as missing, as in common CSV readers.
+    """
+    df = _read_text_columns(spark, path)
+    missing = [c for c in TRANSACTION_REQUIRED if c not in df.columns]
+    if missing:
+        raise HeaderMismatch(f"transaction file lacks columns {missing}")
+    cols = []
+    for c in df.columns:
+        text = F.when(F.col(c) == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col(c))
+        text = F.when(text.isin("NA", "None", "null"), F.lit(None)).otherwise(text)
+        dtype = TRANSACTION_TYPES.get(c)
+        if dtype is None:
+            cols.append(text.alias(c))
+        elif isinstance(dtype, T.TimestampType):
+            cols.append(F.to_timestamp(text, TIMESTAMP_TEXT).alias(c))
+        else:
+            cols.append(text.cast(dtype).alias(c))
+    return df.select(*cols)
+
+
+def read_training_csv(spark: SparkSession, path: str, features: list[str], label: str) -> DataFrame:
+    """An exported training table: the features and label (cast to double / int), key kept if present."""
+    df = _read_text_columns(spark, path)
+    missing = [c for c in [*features, label] if c not in df.columns]
+    if missing:
+        raise HeaderMismatch(f"training file lacks columns {missing}")
+    keep = ["customer_id"] if "customer_id" in df.columns else []
+    whole = {"transaction_count", "recency", "frequency"}
+    return df.select(
+        *keep,
+        *[F.col(c).cast("bigint" if c in whole else "double").alias(c) for c in features],
+        F.col(label).cast("int").alias(label),
+    )
