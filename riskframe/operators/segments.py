@@ -196,24 +196,32 @@ def fit_kmeans(
     starts: int = 10,
     seed: int = 42,
     max_iter: int = 300,
+    parallel: int = 4,
 ) -> tuple[tuple[tuple[float, float, float], ...], float]:
     """Best of ``starts`` seeded k-means fits on (z_recency, z_frequency, z_monetary).
 
-    Returns the centres ordered ascending by (recency, frequency, monetary)
-    and the lowest total squared distance.
+    The starts are independent, so up to ``parallel`` of them are submitted
+    at once from driver threads over the same cached vectors; the winner is
+    the lowest cost, ties to the earliest seed, so the result does not depend
+    on which fit finishes first. Returns the centres ordered ascending by
+    (recency, frequency, monetary) and the lowest total squared distance.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     vectors = VectorAssembler(inputCols=Z, outputCol="features").transform(z).select("features")
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(i: int):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
+        return model.summary.trainingCost, i, [tuple(float(v) for v in c) for c in model.clusterCenters()]
+
     try:
-        best = None
-        for i in range(starts):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[1]:
-                best = ([tuple(float(v) for v in c) for c in model.clusterCenters()], cost)
+        vectors.count()
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, starts))) as pool:
+            fits = list(pool.map(one, range(starts)))
     finally:
         vectors.unpersist()
-    centers, cost = best
+    cost, _, centers = min(fits, key=lambda f: (f[0], f[1]))
     return tuple(sorted(centers)), cost
 
 
