@@ -25,7 +25,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+DEFAULT_BUCKETS = 2048
 FINISH_ROWS = 50_000
 MAX_PASSES = 80
 
@@ -77,12 +77,17 @@ def order_statistics(
                 open_targets[key] = (lo, hi, below)
         if not open_targets:
             break
-        hist = _histogram(spark, values, open_targets, buckets)
-        for i, key in enumerate(open_targets):
-            lo, hi, below = open_targets[key]
+        # Targets of one column with the same interval also share the count
+        # below it, so each distinct interval needs one histogram.
+        intervals = {}
+        for key, (lo, hi, below) in open_targets.items():
+            intervals.setdefault((key[0], lo, hi), (key[0], lo, hi, below))
+        order = list(intervals)
+        hist = _histogram(spark, values, {(c, i): (lo, hi, below) for i, (c, lo, hi) in enumerate(order)}, buckets)
+        for key, (lo, hi, below) in open_targets.items():
             seen = below
             rank = key[1]
-            for b, cnt, bmin, bmax in hist.get(i, []):
+            for b, cnt, bmin, bmax in hist.get(order.index((key[0], lo, hi)), []):
                 if seen + cnt > rank:
                     state[key] = [bmin, bmax, seen]
                     if bmin != bmax and cnt <= FINISH_ROWS:
