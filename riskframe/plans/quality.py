@@ -31,8 +31,8 @@ def ingest(tx: DataFrame, output_dir: str) -> dict:
     the stored rows rather than re-running the de-duplication.
     """
     spark = tx.sparkSession
-    ops.latest_versions(tx).write.mode("overwrite").parquet(f"{output_dir}/clean")
-    ops.quarantined_with_reason(tx).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    ops.latest_versions(tx).write.mode("errorifexists").parquet(f"{output_dir}/clean")
+    ops.quarantined_with_reason(tx).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
     counts = ops.ingest_counts(tx)
     workspace.write_text(spark, f"{output_dir}/report.json", json.dumps(counts))
     return counts

@@ -23,7 +23,7 @@ def score_rows(model, rows: DataFrame, keys: list[str]) -> DataFrame:
 def score_requests(model, requests: DataFrame, rejects_dir: str | None = None) -> DataFrame:
     checked = request_ops.checked(requests)
     if rejects_dir:
-        request_ops.rejected(checked).write.mode("overwrite").parquet(rejects_dir)
+        request_ops.rejected(checked).write.mode("errorifexists").parquet(rejects_dir)
     return score_rows(model, request_ops.accepted(checked), ["request_id", "customer_id"])
 
 
@@ -32,7 +32,7 @@ def score_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     output_dir = output_dir or workspace.fresh_folder(spark, "score_batch")
     model = served_model(spark, tables_dir)
     scored = score_requests(model, read_table(spark, tables_dir, "score_requests"), f"{output_dir}/rejected")
-    scored.write.mode("overwrite").parquet(f"{output_dir}/scores")
+    scored.write.mode("errorifexists").parquet(f"{output_dir}/scores")
     return spark.read.parquet(f"{output_dir}/scores")
 
 

@@ -100,7 +100,7 @@ def stored_segmentation(spark: SparkSession, tables_dir: str) -> tuple[ops.Segme
         seg = fit_segmentation(spark, rfm)
         folder = registry.new_folder(spark, "segmentations", key)
         rows = ops.centroid_rows(seg, dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
-        spark.createDataFrame(rows, ops.CENTROID_SCHEMA).write.mode("overwrite").parquet(f"{folder}/centroids")
+        spark.createDataFrame(rows, ops.CENTROID_SCHEMA).write.mode("errorifexists").parquet(f"{folder}/centroids")
         registry.publish(spark, "segmentations", key, folder)
     cents = spark.read.parquet(f"{folder}/centroids")
     seg = next(iter(ops.load_segmentations(cents).values()))
@@ -132,7 +132,7 @@ def proxy_risk_label(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """RFM per customer with its k-means cluster and the proxy high-risk flag; writes the segment summary."""
     output_dir = output_dir or workspace.fresh_folder(spark, "proxy_risk_label")
     labelled, summary, _ = labelled_customers(spark, tables_dir)
-    summary.write.mode("overwrite").parquet(f"{output_dir}/segment_summary")
+    summary.write.mode("errorifexists").parquet(f"{output_dir}/segment_summary")
     return labelled.select("customer_id", *ops.RFM, "cluster_id", "is_high_risk")
 
 
@@ -141,7 +141,8 @@ def training_table_build(spark: SparkSession, tables_dir: str, output_dir: str |
 
     Writes ``training_table`` (Parquet, with customer_id), ``export`` (headed
     CSV of the seven features and label, no key), ``segment_summary``,
-    ``left_out`` (customers without a valid time) and a JSON ``report``.
+    ``left_out`` (customers without a valid time) and a JSON ``report``. A
+    rebuild into the same folder replaces these outputs as one set.
     """
     output_dir = output_dir or workspace.fresh_folder(spark, "training_table_build")
     workspace.ensure_checkpoint_dir(spark)
