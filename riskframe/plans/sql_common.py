@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries of the jobs.
+"""SQL fragments shared by the expected-result queries of the jobs.
 
-The reference queries restate what a job returns in plain SQL over the same
+The expected-result queries restate what a job returns in plain SQL over the same
 tables, registered as views under their table names; the tests run them in
 DuckDB and compare.
 """

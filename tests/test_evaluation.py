@@ -1,4 +1,4 @@
-"""Hold-out metrics: worked example, edge cases and the reference SQL."""
+"""Hold-out metrics: worked example, edge cases and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ NAMES = ["holdout_predictions", "confusion_counts", "roc_auc", "classification_m
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder, tmp_path):
+def test_matches_expected_sql(spark, request, name, folder, tmp_path):
     tables_dir = request.getfixturevalue(folder)
     fn = getattr(plans, name)
     df = fn(spark, tables_dir, str(tmp_path)) if name == "model_comparison" else fn(spark, tables_dir)

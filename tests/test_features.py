@@ -1,4 +1,4 @@
-"""Customer features: day boundaries, nulls, repeats and the reference SQL."""
+"""Customer features: day boundaries, nulls, repeats and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ def test_empty_table_has_null_snapshot(spark):
 
 @pytest.mark.parametrize("name", ["snapshot_date", "rfm_features", "value_statistics", "customer_features", "customer_lookup"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(plans, name)(spark, tables_dir)
     sql = getattr(plans, f"{name.upper()}_SQL")

@@ -1,4 +1,4 @@
-"""Profiling: worked examples, edge cases, exact quantiles and the reference SQL."""
+"""Profiling: worked examples, edge cases, exact quantiles and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ NAMES = ["table_shape", "column_overview", "numeric_summary", "amount_histogram"
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(plans, name)(spark, tables_dir)
     assert_matches_sql(df, tables_dir, getattr(plans, f"{name.upper()}_SQL"), rel=1e-7)

@@ -1,4 +1,4 @@
-"""Duplicates, late rows, quarantine, ingest and run parameters against the reference SQL."""
+"""Duplicates, late rows, quarantine, ingest and run parameters against the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ from tests.conftest import assert_matches_sql
 
 @pytest.mark.parametrize("name", ["duplicate_transactions", "late_transactions", "quarantined_transactions"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(quality, name)(spark, tables_dir)
     assert_matches_sql(df, tables_dir, getattr(quality, f"{name.upper()}_SQL"))
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_ingest_matches_reference_sql(spark, request, folder, tmp_path):
+def test_ingest_matches_expected_sql(spark, request, folder, tmp_path):
     tables_dir = request.getfixturevalue(folder)
     df = quality.transaction_ingest(spark, tables_dir, str(tmp_path / "ingest"))
     assert df.groupBy("transaction_id").count().where("count > 1").count() == 0

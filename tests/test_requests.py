@@ -1,4 +1,4 @@
-"""Scoring-request validation against a plain-Python reading of the rules and the reference SQL."""
+"""Scoring-request validation against a plain-Python reading of the rules and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def _float(v):
     return None
 
 
-def reference(rows):
+def plain_python(rows):
     accepted, rejected = {}, {}
     for request_id, customer_id, received_at, body in rows:
         try:
@@ -116,7 +116,7 @@ def test_against_plain_python(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     raw = spark.read.parquet(f"{tables_dir}/score_requests.parquet")
     rows = [tuple(r) for r in raw.select("request_id", "customer_id", "received_at", "body").collect()]
-    want_ok, want_bad = reference(rows)
+    want_ok, want_bad = plain_python(rows)
     got_ok = [tuple(r) for r in plans.validate_requests(spark, tables_dir).collect()]
     got_bad = [tuple(r[:3]) + (tuple(r[3]),) for r in plans.rejected_requests(spark, tables_dir).collect()]
     assert_same_rows(got_ok, want_ok)
@@ -128,7 +128,7 @@ def test_against_plain_python(spark, request, folder):
 
 @pytest.mark.parametrize("name", ["validate_requests", "rejected_requests", "rejection_summary", "late_requests"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(plans, name)(spark, tables_dir)
     assert_matches_sql(df, tables_dir, getattr(plans, f"{name.upper()}_SQL"))

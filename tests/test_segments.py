@@ -1,4 +1,4 @@
-"""Segmentation: given centroids against the reference SQL, and the k-means invariants."""
+"""Segmentation: given centroids against the expected-result SQL, and the k-means invariants."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ NAMES = ["scaler_constants", "standardized_rfm", "segment_assignment", "segmenta
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(plans, name)(spark, tables_dir)
     assert_matches_sql(df, tables_dir, getattr(plans, f"{name.upper()}_SQL"), rel=1e-7)

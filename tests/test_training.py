@@ -52,7 +52,7 @@ def test_missing_column_is_named(spark):
 
 @pytest.mark.parametrize("name", ["training_table_load", "training_scaler_constants", "class_balance"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(training, name)(spark, tables_dir)
     assert_matches_sql(df, tables_dir, getattr(training, f"{name.upper()}_SQL"))
