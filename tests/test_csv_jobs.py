@@ -36,3 +36,10 @@ def test_missing_inputs_fail_clearly(spark, tmp_path):
     spark.createDataFrame([("1", "x")], "a string, b string").write.option("header", True).csv(str(tmp_path / "t"))
     with pytest.raises(HeaderMismatch, match="transaction_id"):
         read_transactions_csv(spark, str(tmp_path / "t"))
+
+
+def test_command_line_profile(spark, tiny, capsys):
+    from riskframe.__main__ import main
+
+    assert main(["profile", tiny]) == 0
+    assert "numeric_summary" in capsys.readouterr().out
