@@ -7,7 +7,8 @@ narrowing a value interval instead:
 1. one aggregate gives count, min and max per column;
 2. each pass splits every open interval into ``buckets`` equal-width bins
    and counts (with min and max) per bin — a map-side-combined aggregate
-   whose result is at most ``buckets`` rows per wanted rank;
+   whose result is at most ``buckets`` rows per distinct open interval
+   (wanted ranks of one column that share an interval share its histogram);
 3. the bin holding the rank becomes the new interval, with the count below
    it carried along. An interval whose values are all equal is answered; one
    holding few enough rows is finished by a ``row_number`` window over just
