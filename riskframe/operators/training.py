@@ -201,8 +201,13 @@ def logistic_pipeline(scaler, n_rows: int, c: float = 1.0, features: list[str] =
     return Pipeline(stages=[standardizer(scaler, features), assembler(features), lr])
 
 
-def forest_pipeline(scaler, trees: int = 100, seed: int = 42, features: list[str] = FEATURES, label: str = LABEL) -> Pipeline:
-    """Random forest with deep trees (depth up to 30) and floor(sqrt(d)) features per split.
+def forest_pipeline(scaler, trees: int = 100, seed: int = 42, features: list[str] = FEATURES, label: str = LABEL,
+                    max_depth: int = 30, bins: int = 128) -> Pipeline:
+    """Random forest with deep trees (depth up to ``max_depth``) and floor(sqrt(d)) features per split.
+
+    Depth 30 is Spark's limit and stands in for growing trees until pure; on
+    very large training tables a smaller ``max_depth`` bounds the per-level
+    statistics the executors gather.
 
     Node ids are cached and checkpointed with the trees, and up to 1 GiB of
     split statistics is gathered per pass, so a level of many trees takes
@@ -210,7 +215,7 @@ def forest_pipeline(scaler, trees: int = 100, seed: int = 42, features: list[str
     """
     per_split = str(max(1, math.isqrt(len(features))))
     rf = RandomForestClassifier(
-        featuresCol="features", labelCol=label, numTrees=trees, maxDepth=30, maxBins=128,
+        featuresCol="features", labelCol=label, numTrees=trees, maxDepth=max_depth, maxBins=bins,
         featureSubsetStrategy=per_split, seed=seed, minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
         maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
