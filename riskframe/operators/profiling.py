@@ -244,7 +244,8 @@ def outlier_rows(spark: SparkSession, df: DataFrame, col: str = "amount") -> Dat
     """Rows whose value lies outside the box-plot fences; fences are literals in the filter."""
     q = box_figures(spark, df, col)
     if q is None:
-        return df.select("transaction_id", "customer_id", col, "transaction_start_time", "received_at").limit(0)
+        # No amount is present, so no row can lie outside the fences.
+        return df.select("transaction_id", "customer_id", col, "transaction_start_time", "received_at").where(F.lit(False))
     q1, _, q3 = q
     iqr = q3 - q1
     lf, uf = q1 - 1.5 * iqr, q3 + 1.5 * iqr
