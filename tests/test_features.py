@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.operators import features as ops
 from riskframe.plans import features as plans
