@@ -46,3 +46,36 @@ def score_customers_from_transactions(spark: SparkSession, tables_dir: str) -> D
     feats = feature_ops.customer_features(transactions(spark, tables_dir)).where(F.col("recency").isNotNull())
     feats = feats.fillna(0.0, subset=["avg_transaction_value"])
     return score_rows(model, feats, ["customer_id"])
+
+
+def probability_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Customers per equal-width bin of ``risk_probability`` on [0, 1]; empty bins kept.
+
+    Bin i covers [i / bins, (i + 1) / bins), the last bin also holds 1.0. The
+    counts are a map-side-combined aggregate of at most ``bins`` rows, joined
+    to the fixed grid of bins.
+    """
+    spark = scored.sparkSession
+    index = F.least(F.floor(F.col("risk_probability") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    counts = scored.where(F.col("risk_probability").isNotNull()).groupBy(index.alias("bin")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("prediction").alias("_flagged")
+    )
+    total = scored.where(F.col("risk_probability").isNotNull()).agg(F.count(F.lit(1))).scalar()
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(F.broadcast(counts), "bin", "left").select(
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+        F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
+        F.coalesce(F.col("_flagged"), F.lit(0)).cast("long").alias("predicted_high_risk"),
+        F.coalesce(F.try_divide(F.col("customers").cast("double"), total), F.lit(0.0)).alias("share"),
+    )
+
+
+def risk_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the served model's risk probabilities spread over current customers, in ten bins.
+
+    A monitoring view: a shift of customers between bins from one snapshot
+    to the next shows the proxy label or the model drifting.
+    """
+    return probability_bins(score_customers_from_transactions(spark, tables_dir), 10)

@@ -80,3 +80,17 @@ def test_equal_features_get_equal_scores(spark, sf001):
         df = df.withColumn(c, F.col(c).cast("long"))
     probs = {r.risk_probability for r in scoring.score_rows(model, df, ["request_id"]).collect()}
     assert len(probs) == 1
+
+
+def test_risk_score_distribution_matches_scores(spark, sf001):
+    bins = scoring.risk_score_distribution(spark, sf001).orderBy("bin").collect()
+    scores = [r.risk_probability for r in scoring.score_customers_from_transactions(spark, sf001).collect()]
+    assert [r.bin for r in bins] == list(range(10))
+    want, flagged = [0] * 10, [0] * 10
+    for p in scores:
+        i = min(int(math.floor(p * 10)), 9)
+        want[i] += 1
+        flagged[i] += p > 0.5
+    assert [r.customers for r in bins] == want
+    assert [r.predicted_high_risk for r in bins] == flagged
+    assert sum(r.share for r in bins) == pytest.approx(1.0)
