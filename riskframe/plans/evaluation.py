@@ -15,18 +15,22 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hold-out row with its predicted class: 1 above 0.5, 0 at or below, NULL without a score."""
     return ops.with_prediction(_scores(spark, tables_dir))
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True and false positives and negatives per fit, and the rows it left unscored."""
     return ops.confusion_counts(_scores(spark, tables_dir))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC per fit, ties counted as one half; NULL when one label is absent."""
     return ops.roc_auc(_scores(spark, tables_dir))
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, precision, recall, F1 (positive class 1) and ROC AUC per fit."""
     return ops.classification_metrics(_scores(spark, tables_dir))
 
 
@@ -45,6 +49,7 @@ def model_comparison(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded fit with the highest AUC (ties: latest, then smallest id) and where its model is kept."""
     runs = read_table(spark, tables_dir, "model_runs")
     return run_ops.best_model(runs, _comparison(spark, tables_dir))
 

@@ -12,22 +12,27 @@ HEAVIEST_CUSTOMER = "CU00000000007"
 
 
 def snapshot_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest valid event time over all rows and the snapshot 24 hours later."""
     return ops.snapshot_date(transactions(spark, tables_dir))
 
 
 def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of every customer."""
     return ops.rfm_features(transactions(spark, tables_dir))
 
 
 def value_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum, mean, count and sample standard deviation of transaction value per customer."""
     return ops.value_statistics(transactions(spark, tables_dir))
 
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven model features of every customer."""
     return ops.customer_features(transactions(spark, tables_dir))
 
 
 def customer_lookup(spark: SparkSession, tables_dir: str, customer: str = HEAVIEST_CUSTOMER) -> DataFrame:
+    """The seven features of one customer (snapshot still taken over all rows)."""
     return ops.customer_lookup(transactions(spark, tables_dir), customer)
 
 

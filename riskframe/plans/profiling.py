@@ -14,54 +14,67 @@ NUMERIC = ["country_code", "amount", "value", "pricing_strategy", "fraud_result"
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of the transaction table."""
     return ops.table_shape(transactions(spark, tables_dir))
 
 
 def column_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, stored type and non-missing count of every column."""
     return ops.column_overview(transactions(spark, tables_dir))
 
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of every numeric column."""
     return ops.numeric_summary(spark, transactions(spark, tables_dir))
 
 
 def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric summary with approximate quartiles (rank error at most 1e-4 of the count)."""
     return ops.approx_numeric_summary(transactions(spark, tables_dir))
 
 
 def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount counts in 50 equal-width bins from its minimum to its maximum."""
     return ops.histogram(spark, transactions(spark, tables_dir), "amount", 50)
 
 
 def amount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of amount on 200 evenly spaced points."""
     return ops.density(spark, transactions(spark, tables_dir), "amount", 200)
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per product category text, ranked by count."""
     return ops.category_counts(transactions(spark, tables_dir))
 
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns with NULL (or NaN) values and how many."""
     return ops.missing_values(transactions(spark, tables_dir))
 
 
 def box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, 1.5 IQR fences, whiskers and outlier count of amount."""
     return ops.box_statistics(spark, transactions(spark, tables_dir), "amount")
 
 
 def approx_box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot fences, whiskers and outlier count from approximate quartiles."""
     return ops.box_statistics(spark, transactions(spark, tables_dir), "amount", approx=True)
 
 
 def outlier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose amount lies outside the box-plot fences."""
     return ops.outlier_rows(spark, transactions(spark, tables_dir), "amount")
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five earliest-arriving transaction records."""
     return ops.preview(transactions(spark, tables_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers (HyperLogLog++) and the exact row count."""
     return ops.approx_distinct_customers(transactions(spark, tables_dir))
 
 

@@ -13,14 +13,17 @@ from riskframe.sources.tables import transactions
 
 
 def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once, with deliveries and distinct versions."""
     return ops.duplicate_transactions(transactions(spark, tables_dir))
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that reached the platform more than 24 hours after their event time."""
     return ops.late_transactions(transactions(spark, tables_dir))
 
 
 def quarantined_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose event-time text is present but not a valid time."""
     return ops.quarantined_transactions(transactions(spark, tables_dir))
 
 

@@ -14,18 +14,22 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct scoring requests whose seven features all pass, with the parsed values."""
     return ops.validate_requests(_requests(spark, tables_dir))
 
 
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct scoring requests that fail, each with its list of reasons."""
     return ops.rejected_requests(_requests(spark, tables_dir))
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct failing requests per reason and their share of all requests."""
     return ops.rejection_summary(_requests(spark, tables_dir))
 
 
 def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that arrived more than a minute after they were sent."""
     return ops.late_requests(_requests(spark, tables_dir))
 
 

@@ -9,6 +9,7 @@ from riskframe.sources.tables import read_table
 
 
 def run_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per logged parameter of every recorded fit."""
     return ops.run_parameters(read_table(spark, tables_dir, "model_runs"))
 
 

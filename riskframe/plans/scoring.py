@@ -21,6 +21,7 @@ def score_rows(model, rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def score_requests(model, requests: DataFrame, rejects_dir: str | None = None) -> DataFrame:
+    """Validate ``requests``, optionally write the rejects, and score the valid ones with ``model``."""
     checked = request_ops.checked(requests)
     if rejects_dir:
         request_ops.rejected(checked).write.mode("errorifexists").parquet(rejects_dir)

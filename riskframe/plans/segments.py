@@ -37,35 +37,42 @@ def given_segmentation(spark: SparkSession, tables_dir: str, model: str | None =
 
 
 def scaler_constants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, population std and scale of recency, frequency and monetary over customers."""
     return ops.scaler_constants(_rfm(spark, tables_dir))
 
 
 def standardized_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's recency, frequency and monetary value in standard units."""
     return ops.standardized_rfm(_rfm(spark, tables_dir))
 
 
 def segment_assignment(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Each customer's nearest centre of a stored segmentation and the distance to it."""
     seg = given_segmentation(spark, tables_dir, model)
     return ops.assign(_rfm(spark, tables_dir), seg).select("customer_id", "cluster_id", "distance")
 
 
 def segmentation_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored segmentation: total squared distance, customers and clusters in use."""
     segs = ops.load_segmentations(_centroids(spark, tables_dir))
     return ops.segmentation_cost(_rfm(spark, tables_dir), segs)
 
 
 def segment_summary(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Size and rounded mean unscaled features of each segment of a stored segmentation."""
     seg = given_segmentation(spark, tables_dir, model)
     return ops.segment_summary(ops.assign(_rfm(spark, tables_dir), seg))
 
 
 def riskiest_segment(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """The segment inactive longest (highest rounded mean recency) of a stored segmentation."""
     seg = given_segmentation(spark, tables_dir, model)
     summary = ops.segment_summary(ops.assign(_rfm(spark, tables_dir), seg))
     return ops.riskiest(summary).select(F.lit(seg.model_id).alias("model_id"), "cluster_id", "mean_recency")
 
 
 def risk_flag(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Each customer's segment and proxy high-risk flag under a stored segmentation."""
     seg = given_segmentation(spark, tables_dir, model)
     assigned = ops.assign(_rfm(spark, tables_dir), seg)
     risky = ops.riskiest_cluster(ops.segment_summary(assigned))

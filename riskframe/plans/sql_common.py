@@ -12,8 +12,10 @@ VALID_EVENT_TIME = (
 
 
 def valid_time(col: str) -> str:
+    """SQL for the timestamp of valid event-time text in ``col``, NULL otherwise."""
     return VALID_EVENT_TIME.format(col=col)
 
 
 def nan_null(col: str) -> str:
+    """SQL reading NaN in ``col`` as NULL."""
     return f"CASE WHEN NOT isnan({col}) THEN {col} END"
