@@ -7,6 +7,7 @@ import string
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from riskframe.sources.workspace import ensure_checkpoint_dir
 
@@ -19,7 +20,7 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(SPACE)), string.ascii_uppercase, string.ascii_lowercase)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(text: pd.Series, positions: pd.Series) -> pd.Series:
     def kept(text, positions):
         if text is None:

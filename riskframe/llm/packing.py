@@ -66,6 +66,10 @@ def _merge(rows: pa.Table, capacity: int, slack: int) -> pa.Table:
     return rows
 
 
+def _merger(capacity: int, slack: int):
+    return lambda rows: _merge(rows, capacity, slack)
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and the ``offset`` of each piece in its sequence.
 
@@ -89,11 +93,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     packed, done, r = packed.mapInArrow(first_round, packed.schema).checkpoint(), [], 0
     while groups > 1:
         groups, r = -(-groups // FAN_IN), r + 1
-        slack = capacity >> max(1, TIGHTEST - r)
         done.append(packed.where(~F.col("open")))
         packed = (
             packed.where("open").withColumn("pack_group", F.floor(F.col("pack_group") / FAN_IN).cast("int"))
-            .groupBy("pack_group").applyInArrow(lambda rows, slack=slack: _merge(rows, capacity, slack), packed.schema).checkpoint()
+            .groupBy("pack_group").applyInArrow(_merger(capacity, capacity >> max(1, TIGHTEST - r)), packed.schema).checkpoint()
         )
     for part in done:
         packed = packed.unionByName(part)

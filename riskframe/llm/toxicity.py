@@ -28,7 +28,7 @@ MOST_TERMS, LEAST_DOCS = 400, 12
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each term in a sentence's logit, and the logit of a sentence without any."""
+    """Weight of each term in a sentence's logit, and the bias. A sentence without any term can't be toxic."""
 
     weights: dict[str, float]
     bias: float
@@ -72,25 +72,22 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _fit(labels: np.ndarray, docs: np.ndarray, sentence: np.ndarray, term: np.ndarray, plain: np.ndarray, n_terms: int, steps: int = 400) -> tuple[np.ndarray, float]:
+def _fit(labels: np.ndarray, docs: np.ndarray, sentence: np.ndarray, term: np.ndarray, n_terms: int, steps: int = 400) -> tuple[np.ndarray, float]:
     """Noisy-or logistic weights by gradient steps with momentum and a small ridge.
 
-    Sentences with terms are given by their document (``docs``) and by pairs of
-    ``sentence`` and ``term``; ``plain`` has each document's number of others.
+    ``docs`` names the document of each sentence that has terms; those terms
+    are given as pairs of ``sentence`` and ``term``.
     """
     weights, bias = np.zeros(n_terms), -4.0
     first, second = np.zeros(n_terms + 1), np.zeros(n_terms + 1)
-    balance = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
     for step in range(1, steps + 1):
-        logit = bias + np.bincount(sentence, weights[term], len(docs))
-        p, p0 = 1 / (1 + np.exp(-logit)), 1 / (1 + np.exp(-bias))
+        p = 1 / (1 + np.exp(-bias - np.bincount(sentence, weights[term], len(docs))))
         # log of the chance that no sentence is toxic
-        none = np.bincount(docs, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labels)) + plain * np.log1p(-p0)
+        none = np.bincount(docs, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labels))
         toxic = np.clip(-np.expm1(none), 1e-9, 1 - 1e-12)
         # derivative of the log-likelihood by that log, then by each logit
-        by_none = balance * np.where(labels == 1, -(1 - toxic) / toxic, 1.0)
-        by_logit = -by_none[docs] * p
-        slope = np.append(np.bincount(term, by_logit[sentence], n_terms) - 1e-4 * weights, by_logit.sum() - (by_none * plain).sum() * p0)
+        by_logit = -np.where(labels == 1, -(1 - toxic) / toxic, 1.0)[docs] * p / len(labels)
+        slope = np.append(np.bincount(term, by_logit[sentence], n_terms) - 3e-5 * weights, by_logit.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
         weights, bias = weights + move[:-1], float(bias + move[-1])
@@ -102,7 +99,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = 20_000) -> ToxicityModel:
 
     At most about ``rows`` labelled documents are used, picked by a hash of the
     text; that bounds what reaches the driver. Without both labels the model
-    knows no terms and gives every text the same low score.
+    knows no terms and gives every text a score of 0.
     """
     labelled = labelled.where("label IN (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
     total = labelled.count()
@@ -119,21 +116,20 @@ def fit_toxicity(labelled: DataFrame, rows: int = 20_000) -> ToxicityModel:
     def instances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = _starts(vocabulary)
         for batch in batches:
-            found, plain = [], []
+            found = []
             for text in batch["text"]:
-                each = [sorted(vocabulary[t] for t in _found(s, vocabulary, starts)) for s in SENTENCE.findall(text.as_py().lower())]
+                each = (sorted(vocabulary[t] for t in _found(s, vocabulary, starts)) for s in SENTENCE.findall(text.as_py().lower()))
                 found.append([s for s in each if s])
-                plain.append(len(each) - len(found[-1]))
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(plain, pa.int64()), pa.array(found, pa.list_(pa.list_(pa.int32())))], ["label", "plain", "found"])
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(found, pa.list_(pa.list_(pa.int32())))], ["label", "found"])
 
-    sample = labelled.mapInArrow(instances, "label int, plain long, found array<array<int>>").collect()
+    sample = labelled.mapInArrow(instances, "label int, found array<array<int>>").collect()
     docs, sentence, term = [], [], []
     for i, r in enumerate(sample):
         for s in r.found:
             sentence += [len(docs)] * len(s)
             term += s
             docs.append(i)
-    weights, bias = _fit(np.array([r.label for r in sample]), np.array(docs, np.int64), np.array(sentence, np.int64), np.array(term, np.int64), np.array([r.plain for r in sample]), len(vocabulary))
+    weights, bias = _fit(np.array([r.label for r in sample]), np.array(docs, np.int64), np.array(sentence, np.int64), np.array(term, np.int64), len(vocabulary))
     return ToxicityModel({t: float(weights[i]) for t, i in vocabulary.items()}, bias)
 
 
@@ -145,14 +141,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, locate: bool = False)
     these names are replaced.
     """
     starts = _starts(model.weights)
-    base = float(np.log1p(-1 / (1 + np.exp(-model.bias))))
 
     def score(text: str) -> tuple[float, list[dict]]:
         none, spans = 0.0, []
         for m in SENTENCE.finditer(text):
             found = _found(m[0].lower(), model.weights, starts)
             if not found:
-                none += base
                 continue
             p = 1 / (1 + np.exp(-(model.bias + sum(model.weights[t] for t in found))))
             none += np.log1p(-min(p, 1 - 1e-12))

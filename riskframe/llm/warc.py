@@ -27,6 +27,11 @@ READ_GAP, READ_BYTES = 64 << 10, 8 << 20
 DIGEST = "sha256:"
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    return fs.FileSystem.from_uri(quote(path, safe=":/?&=@+,;~"))
+
+
 def _record(page_id: int | None, url: str | None, kind: str, digest: str, size: int, refers_to: int | None, payload: bytes) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     name = f"urn:page:{page_id}" if page_id is not None else uuid.uuid5(uuid.NAMESPACE_URL, f"{url} {digest}").urn
@@ -90,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100) -> Dat
                 rows = []
                 for page in batch.to_pylist():
                     if out is None:
-                        store, path = fs.FileSystem.from_uri(name)
+                        store, path = _store(name)
                         store.create_dir(path.rpartition("/")[0], recursive=True)
                         out = store.open_output_stream(path, compression=None)
                     record = gzip.compress(_record(page["page_id"], page["url"], page["kind"], page["digest"], page["size"], page["refers_to"], page["payload"] or b""), 6, mtime=0)
@@ -133,7 +138,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     if source is not None:
                         source.close()
                     opened = held[0][0]
-                    store, path = fs.FileSystem.from_uri(opened)
+                    store, path = _store(opened)
                     source = store.open_input_file(path)
                 start = held[0][1]
                 data = source.read_at(held[-1][1] + held[-1][2] - start, start)
