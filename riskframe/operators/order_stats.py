@@ -1,34 +1,23 @@
 """Exact order statistics without sorting a column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which one task must then hold. Here each wanted rank is found by
-narrowing a value interval instead:
-
-1. one aggregate gives count, min and max per column;
-2. each pass splits every open interval into ``buckets`` equal-width bins
-   and counts (with min and max) per bin — a map-side-combined aggregate
-   whose result is at most ``buckets`` rows per distinct open interval
-   (wanted ranks of one column that share an interval share its histogram);
-3. the bin holding the rank becomes the new interval, with the count below
-   it carried along. An interval whose values are all equal is answered; one
-   holding few enough rows is finished by a ``row_number`` window over just
-   those rows, partitioned by wanted rank.
-
-A hot value never hurts (its bin has min == max and resolves at once), and
-each pass reads only the projected columns. Money-like data resolves in
-three or four passes.
+buffer, which one task must then hold. Here approximate percentiles bracket
+each wanted rank with values of the column, an exact count around them tells
+which bracket holds it, and the same happens again inside that bracket. A
+bracket has about ``4 / accuracy`` of the values before it, and once it has
+fewer than ``accuracy`` the percentile is exact. So three or four rounds of
+two scans suffice for any table, whatever the values: repeated, tiny or
+infinite ones need no special case.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 2048
-FINISH_ROWS = 50_000
-MAX_PASSES = 80
+ACCURACY = 10_000
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -48,100 +37,62 @@ def ranks_for(n: int, probs: list[float]) -> dict[float, tuple[int, int, float]]
     return out
 
 
-def order_statistics(
-    spark: SparkSession,
-    values: DataFrame,
-    wanted: dict[str, list[int]],
-    stats: dict[str, tuple[int, float, float]],
-    buckets: int = DEFAULT_BUCKETS,
-) -> dict[tuple[str, int], float]:
-    """The value at each 0-based rank of ``wanted[column]`` among ``values`` (column_name, x).
-
-    ``stats`` holds (count, min, max) per column. Returns {(column, rank): value}.
-    """
-    state = {}
-    for col, ranks in wanted.items():
-        n, lo, hi = stats[col]
-        for r in sorted(set(ranks)):
-            if 0 <= r < n:
-                state[(col, r)] = [lo, hi, 0]
+def order_statistics(df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int], accuracy: int = ACCURACY) -> dict[tuple[str, int], float]:
+    """The value at each 0-based rank of ``wanted[column]``; ``counts`` holds the usable values per column."""
     done: dict[tuple[str, int], float] = {}
-    finish: dict[tuple[str, int], list] = {}
-    for _ in range(MAX_PASSES):
-        open_targets = {}
-        for key, (lo, hi, below) in state.items():
-            if key in done or key in finish:
-                continue
-            if lo == hi:
-                done[key] = lo
-            else:
-                open_targets[key] = (lo, hi, below)
-        if not open_targets:
-            break
-        # Targets of one column with the same interval also share the count
-        # below it, so each distinct interval needs one histogram.
-        intervals = {}
-        for key, (lo, hi, below) in open_targets.items():
-            intervals.setdefault((key[0], lo, hi), (key[0], lo, hi, below))
-        order = list(intervals)
-        hist = _histogram(spark, values, {(c, i): (lo, hi, below) for i, (c, lo, hi) in enumerate(order)}, buckets)
-        for key, (lo, hi, below) in open_targets.items():
-            seen = below
-            rank = key[1]
-            for b, cnt, bmin, bmax in hist.get(order.index((key[0], lo, hi)), []):
-                if seen + cnt > rank:
-                    state[key] = [bmin, bmax, seen]
-                    if bmin != bmax and cnt <= FINISH_ROWS:
-                        finish[key] = state[key]
+    # open interval around each value not yet known, values below it, values in it
+    todo = {(c, r): (None, None, 0, counts[c]) for c, ranks in wanted.items() for r in ranks if 0 <= r < counts[c]}
+    while todo:
+        shares: dict[tuple, set[float]] = {}
+        for (c, r), (low, high, below, inside) in todo.items():
+            at = (r - below + 0.5) / inside
+            shares.setdefault((c, low, high), set()).update((max(0.0, at - 2 / accuracy), at, min(1.0, at + 2 / accuracy)))
+        row = df.agg(*[
+            F.percentile_approx(_between(c, low, high), sorted(ps), accuracy).alias(f"p{i}")
+            for i, ((c, low, high), ps) in enumerate(shares.items())
+        ]).first()
+        pivots: dict[str, list[float]] = {}
+        for (c, _, _), found in zip(shares, row):
+            pivots[c] = sorted({*pivots.get(c, []), *found})
+        places = _places(df, pivots)
+        for (c, r), (low, high, _, _) in list(todo.items()):
+            below = 0
+            for place, n in sorted(places[c].items()):
+                if below + n > r:
                     break
-                seen += cnt
-    else:
-        for key, (lo, hi, below) in state.items():
-            if key not in done:
-                finish[key] = [lo, hi, below]
-    if finish:
-        done.update(_finish(spark, values, finish))
+                below += n
+            i = place // 2
+            if place % 2:
+                done[c, r] = pivots[c][i]
+                del todo[c, r]
+            else:
+                todo[c, r] = (pivots[c][i - 1] if i else low, pivots[c][i] if i < len(pivots[c]) else high, below, n)
     return done
 
 
-def _targets_frame(spark: SparkSession, targets: dict) -> DataFrame:
-    rows = [(i, key[0], float(lo), float(hi), int(below), int(key[1])) for i, (key, (lo, hi, below)) in enumerate(targets.items())]
-    return spark.createDataFrame(rows, "tid int, column_name string, lo double, hi double, below long, rank long")
+def _usable(column: str) -> Column:
+    x = F.col(column).cast("double")
+    return F.when(~F.isnan(x), x)
 
 
-def _histogram(spark, values, targets, buckets):
-    t = F.broadcast(_targets_frame(spark, targets))
-    inside = values.join(t, "column_name").where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-    # Halving before subtracting keeps the span finite for any pair of doubles;
-    # each step is monotone in x, so bin order follows value order.
-    span = F.col("hi") / 2 - F.col("lo") / 2
-    pos = (F.col("x") / 2 - F.col("lo") / 2) / span * F.lit(float(buckets))
-    bucket = F.least(F.floor(pos), F.lit(buckets - 1)).cast("int")
-    rows = (
-        inside.groupBy("tid", bucket.alias("b"))
-        .agg(F.count(F.lit(1)).alias("cnt"), F.min("x").alias("bmin"), F.max("x").alias("bmax"))
-        .collect()
-    )
-    out: dict[int, list] = {}
-    for r in rows:
-        out.setdefault(r.tid, []).append((r.b, r.cnt, r.bmin, r.bmax))
-    for v in out.values():
-        v.sort()
-    return out
+def _between(column: str, low: float | None, high: float | None) -> Column:
+    x = _usable(column)
+    x = x if low is None else F.when(x > F.lit(low), x)
+    return x if high is None else F.when(x < F.lit(high), x)
 
 
-def _finish(spark, values, targets):
-    t = F.broadcast(_targets_frame(spark, targets))
-    inside = values.join(t, "column_name").where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-    w = Window.partitionBy("tid").orderBy("x")
-    picked = (
-        inside.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == F.col("rank") - F.col("below") + 1)
-        .select("tid", "x")
-        .collect()
-    )
-    keys = list(targets)
-    return {keys[r.tid]: r.x for r in picked}
+def _places(df: DataFrame, pivots: dict[str, list[float]]) -> dict[str, dict[int, int]]:
+    """Exact numbers of values per column: at place 2i + 1 equal to pivot i, at 2i between it and the one before."""
+    pairs = []
+    for c, values in pivots.items():
+        x = _usable(c)
+        place = sum(((x >= F.lit(p)).cast("int") + (x > F.lit(p)).cast("int") for p in values), F.lit(0))
+        pairs.append(F.struct(F.lit(c).alias("column_name"), place.alias("place")))
+    rows = df.select(F.inline(F.array(*pairs))).where("place IS NOT NULL").groupBy("column_name", "place").count().collect()
+    out: dict[str, dict[int, int]] = {c: {} for c in pivots}
+    for r in rows:
+        out[r.column_name][r.place] = r["count"]
+    return out
 
 
 def quantiles(
@@ -149,7 +100,7 @@ def quantiles(
     df: DataFrame,
     columns: list[str],
     probs: list[float],
-    buckets: int = DEFAULT_BUCKETS,
+    accuracy: int = ACCURACY,
 ) -> tuple[dict[str, dict], dict[str, dict[float, float | None]]]:
     """Exact linear-interpolation quantiles of each column (NULL and NaN skipped).
 
@@ -177,8 +128,7 @@ def quantiles(
             continue
         plan[c] = ranks_for(m["count"], probs)
         wanted[c] = [k for k, k1, _ in plan[c].values()] + [k1 for k, k1, f in plan[c].values() if f > 0]
-    stats = {c: (moments[c]["count"], moments[c]["min"], moments[c]["max"]) for c in wanted}
-    at = order_statistics(spark, values, wanted, stats, buckets)
+    at = order_statistics(df, wanted, {c: moments[c]["count"] for c in wanted}, accuracy)
     result: dict[str, dict[float, float | None]] = {}
     for c in columns:
         if c not in plan:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -65,11 +67,20 @@ def test_exact_quantiles_against_numpy(spark):
     values = list(rng.lognormal(7, 2, 4000).round(2)) + hot + list(rng.normal(0, 1e-9, 500))
     df = _amounts(spark, [float(v) for v in values])
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    _, q = order_stats.quantiles(spark, df, ["amount"], probs, buckets=16)
+    _, q = order_stats.quantiles(spark, df, ["amount"], probs, accuracy=16)
     for p in probs:
         assert q["amount"][p] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-15)
 
 
+def test_quantiles_of_extreme_and_repeated_values(spark):
+    values = [0.0, 5e-324, -math.inf, math.inf, 1.0] + [7.0] * 500 + [float(i) for i in range(300)]
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 1.0]
+    for accuracy in (8, 10_000):
+        got = order_stats.order_statistics(_amounts(spark, values), {"amount": list(range(0, 805, 23)) + [804]}, {"amount": 805}, accuracy)
+        assert got == {("amount", r): sorted(values)[r] for r in [*range(0, 805, 23), 804]}
+    assert order_stats.quantiles(spark, _amounts(spark, values), ["amount"], probs)[1]["amount"][0.5] == 7.0
+
+
 def test_category_rank_is_code_point_order(spark):
     df = spark.createDataFrame([(c,) for c in ["b", "B", " b", "b ", "b", None]], "product_category string")
     rows = [(r.product_category, r["count"], r["rank"]) for r in ops.category_counts(df).orderBy("rank").collect()]

@@ -67,7 +67,7 @@ def test_customer_features_match_pandas(spark, rows):
 def test_quantiles_match_numpy(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    _, q = order_stats.quantiles(spark, df, ["x"], probs, buckets=4)
+    _, q = order_stats.quantiles(spark, df, ["x"], probs, accuracy=4)
     clean = [v for v in values if v is not None and not math.isnan(v)]
     for p in probs:
         if not clean:
