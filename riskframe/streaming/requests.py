@@ -2,11 +2,9 @@
 
 Repeated deliveries are dropped by ``dropDuplicates(request_id)``, whose
 seen-ids live in the checkpointed state store, so a copy arriving days later
-adds nothing. That state grows with the distinct requests; a caller who
-knows how late a copy can arrive passes ``copies_within`` (for example
-``"14 days"``) and the job keeps ids only that long past the watermark on
-``received_at`` (``dropDuplicatesWithinWatermark``). Validation and scoring
-are narrow; the model is loaded once on the driver and shipped with the plan.
+adds nothing. That state grows with the distinct requests, since a watermark
+would also drop requests that are late but new. Validation and scoring are
+narrow; the model is loaded once on the driver and shipped with the plan.
 """
 
 from __future__ import annotations
@@ -19,15 +17,13 @@ from riskframe.streaming import keyed
 from riskframe.streaming.sources import run_available
 
 
-def distinct_requests(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
-    if copies_within:
-        return stream.withWatermark("received_at", copies_within).dropDuplicatesWithinWatermark(["request_id"])
+def distinct_requests(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["request_id"])
 
 
 def validate_query(stream: DataFrame, accepted_table: str, rejected_table: str, checkpoint: str, model=None,
-                   scores_table: str | None = None, copies_within: str | None = None):
-    checked = request_ops.checked(distinct_requests(stream, copies_within))
+                   scores_table: str | None = None):
+    checked = request_ops.checked(distinct_requests(stream))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -43,14 +39,13 @@ def validate_query(stream: DataFrame, accepted_table: str, rejected_table: str,
     return checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
-def run_validate(stream: DataFrame, accepted_table: str, rejected_table: str, checkpoint: str,
-                 copies_within: str | None = None) -> None:
-    run_available(validate_query(stream, accepted_table, rejected_table, checkpoint, copies_within=copies_within))
+def run_validate(stream: DataFrame, accepted_table: str, rejected_table: str, checkpoint: str) -> None:
+    run_available(validate_query(stream, accepted_table, rejected_table, checkpoint))
 
 
 def run_score(stream: DataFrame, model, scores_table: str, accepted_table: str, rejected_table: str,
-              checkpoint: str, copies_within: str | None = None) -> None:
-    run_available(validate_query(stream, accepted_table, rejected_table, checkpoint, model, scores_table, copies_within))
+              checkpoint: str) -> None:
+    run_available(validate_query(stream, accepted_table, rejected_table, checkpoint, model, scores_table))
 
 
 def appended(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:

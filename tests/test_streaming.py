@@ -115,18 +115,17 @@ def test_compaction_reads_only_newer_batches(spark, tmp_path):
     assert got == {"a": 2, "b": 3}
 
 
-def test_validation_with_a_copy_horizon(spark, tmp_path):
+def test_late_copies_add_nothing_and_late_new_requests_count(spark, tmp_path):
     # Made-up request bodies for the test.
     body = json.dumps({"TotalTransactionValue": 1.0, "AvgTransactionValue": 1.0, "TransactionCount": 1,
                        "StdDevTransactionValue": 0.0, "Recency": 2, "Frequency": 1, "Monetary": 1.0})
     t0 = dt.datetime(2024, 1, 1)
     schema = "request_id bigint, customer_id string, sent_at timestamp, received_at timestamp, body string"
     first = spark.createDataFrame([(1, "A", t0, t0, body), (2, "B", t0, t0, body)], schema)
-    later = spark.createDataFrame([(1, "A", t0, t0, body), (4, "D", t0, t0 + dt.timedelta(hours=5), body)], schema)
+    later = spark.createDataFrame([(1, "A", t0, t0, body), (4, "D", t0, t0 - dt.timedelta(days=90), body)], schema)
     feed, root = str(tmp_path / "feed"), str(tmp_path)
     for b in (first, later):
         _land(b, feed)
-        request_stream.run_validate(parquet_stream(spark, feed, first.schema), f"{root}/ok", f"{root}/bad",
-                                    f"{root}/ck", copies_within="2 days")
+        request_stream.run_validate(parquet_stream(spark, feed, first.schema), f"{root}/ok", f"{root}/bad", f"{root}/ck")
     ok = request_stream.appended(spark, f"{root}/ok", request_ops.ACCEPTED_COLUMNS)
     assert sorted(r.request_id for r in ok.collect()) == [1, 2, 4]
