@@ -29,7 +29,7 @@ def _int(v):
     if isinstance(v, float):
         return int(v) if math.isfinite(v) and v == math.floor(v) and abs(v) < 2**63 else None
     if isinstance(v, str):
-        t = v.strip(" \t\n\r\f\v")
+        t = v.strip()
         if INT_TEXT.fullmatch(t):
             n = int(t.split(".")[0])
             return n if -2**63 <= n < 2**63 else None
@@ -43,7 +43,7 @@ def _float(v):
         f = float(v)
         return f if math.isfinite(f) else None
     if isinstance(v, str):
-        t = v.strip(" \t\n\r\f\v")
+        t = v.strip()
         if FLOAT_TEXT.fullmatch(t):
             f = float(t)
             return f if math.isfinite(f) else None
@@ -132,3 +132,13 @@ def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(plans, name)(spark, tables_dir)
     assert_matches_sql(df, tables_dir, getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_only_one_whole_object_is_accepted(spark):
+    # Made-up bodies around one valid object.
+    good = json.dumps({name: 1 for name, _, _ in REQUEST_FIELDS})
+    spaced = good.replace("1", '"\u00a01\u0085"', 1)
+    bodies = [good, f" {good}\n", spaced, f"{good} xyz", f"{good}{good}", f"{good},{good}", f"{good}}}", f"{good}],[{good}", f"[{good}]", good[:-1] + ',"x":1,"x":2}', None]
+    rows = spark.createDataFrame([(i, "c", None, None, b) for i, b in enumerate(bodies)], "request_id long, customer_id string, sent_at timestamp, received_at timestamp, body string")
+    assert sorted(r.request_id for r in ops.validate_requests(rows).collect()) == [0, 1, 2]
+    assert {tuple(r.errors) for r in ops.rejected_requests(rows).collect()} == {("malformed",)}
