@@ -22,11 +22,16 @@ from riskframe.sources import workspace
 from riskframe.sources.csv import read_training_csv, read_transactions_csv
 
 
-def build_training_table_csv(spark: SparkSession, transactions_csv: str, output_dir: str) -> DataFrame:
-    """Raw transaction CSV -> features and proxy label per customer, written to ``output_dir``."""
+def build_training_table_csv(spark: SparkSession, transactions_csv: str, output_dir: str, time_pattern: str | None = None) -> DataFrame:
+    """Raw transaction CSV -> features and proxy label per customer, written to ``output_dir``.
+
+    ``time_pattern`` is the layout of event times, if not ``2026-01-31T23:59:59Z``.
+    """
     workspace.ensure_checkpoint_dir(spark)
-    tx = read_transactions_csv(spark, transactions_csv)
+    tx = read_transactions_csv(spark, transactions_csv, time_pattern)
     feats = feature_ops.customer_features(tx).checkpoint()
+    if feats.where(F.col("recency").isNotNull()).isEmpty():
+        raise ValueError(f"no event time in {transactions_csv} can be read; pass the layout as time_pattern")
     seg = fit_segmentation(spark, feats)
     assigned = segment_ops.assign(feats, seg)
     summary = segment_ops.segment_summary(assigned)

@@ -39,6 +39,19 @@ class HeaderMismatch(ValueError):
     pass
 
 
+FILE_ROWS = 1_000_000
+"""Rows per written file. Text can hold line breaks, so a file is read by one task."""
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text. A file with another header than the first is an error when it is read."""
+    reader = spark.read.options(**{k: v for k, v in _OPTIONS.items() if k != "emptyValue"}).options(
+        emptyValue=EMPTY_TEXT_MARK, inferSchema="false", multiLine="true")
+    header = reader.csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    return reader.option("enforceSchema", "false").schema(text).csv(path) if header else reader.csv(path)
+
+
 def write_headed_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files in ``path``, replacing earlier output there."""
     out = df.select(
@@ -49,7 +62,7 @@ def write_headed_csv(df: DataFrame, path: str) -> None:
             for f in df.schema.fields
         ]
     )
-    out.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def _cast(name: str, dtype: T.DataType):
@@ -63,12 +76,7 @@ def _cast(name: str, dtype: T.DataType):
 
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV, binding columns by header name and casting to ``schema``."""
-    raw = (
-        spark.read.options(**{k: v for k, v in _OPTIONS.items() if k != "emptyValue"})
-        .option("emptyValue", EMPTY_TEXT_MARK)
-        .option("inferSchema", "false")
-        .csv(path)
-    )
+    raw = _read_text(spark, path)
     header = raw.columns
     wanted = [f.name for f in schema.fields]
     missing = [c for c in wanted if c not in header]
@@ -106,21 +114,19 @@ def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         raise FileNotFoundError(f"no CSV input at {path}")
-    raw = (
-        spark.read.options(**{k: v for k, v in _OPTIONS.items() if k != "emptyValue"})
-        .option("emptyValue", EMPTY_TEXT_MARK)
-        .option("inferSchema", "false")
-        .csv(path)
-    )
+    raw = _read_text(spark, path)
     renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
     if len(set(renamed.columns)) != len(renamed.columns):
         raise HeaderMismatch(f"CSV header names collide after normalising: {raw.columns}")
     return renamed
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions_csv(spark: SparkSession, path: str, time_pattern: str | None = None) -> DataFrame:
     """A raw transaction file with a header (CamelCase or snake_case names).
 
+    Event times are ``2026-01-31T23:59:59Z``, or as ``time_pattern`` (a Spark
+    datetime pattern) says.
+
     Columns bind by name; the four the features need must be present, known
     numeric columns are cast, and any other column is kept as text. Text
     ``NA``, ``None`` and ``null`` count as missing, as in common CSV readers.
@@ -140,7 +146,11 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
             cols.append(F.to_timestamp(text, TIMESTAMP_TEXT).alias(c))
         else:
             cols.append(text.cast(dtype).alias(c))
-    return df.select(*cols)
+    df = df.select(*cols)
+    if time_pattern:
+        time = F.try_to_timestamp("transaction_start_time", F.lit(time_pattern))
+        df = df.withColumn("transaction_start_time", F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    return df
 
 
 def read_training_csv(spark: SparkSession, path: str, features: list[str], label: str) -> DataFrame:

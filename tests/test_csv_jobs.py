@@ -43,3 +43,12 @@ def test_command_line_profile(spark, tiny, capsys):
 
     assert main(["profile", tiny]) == 0
     assert "numeric_summary" in capsys.readouterr().out
+
+
+def test_other_time_layouts(spark, tmp_path):
+    lines = ["TransactionId,CustomerId,TransactionStartTime,Value"] + [f"t{i},c{i % 7},{1 + i % 28:02d}/01/2026 10:00,{i}.5" for i in range(60)]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="time_pattern"):
+        csv_jobs.build_training_table_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "a"))
+    table = csv_jobs.build_training_table_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "b"), "dd/MM/yyyy HH:mm")
+    assert table.count() == 7 and table.where("recency IS NULL").count() == 0

@@ -42,3 +42,14 @@ def test_training_roundtrip(spark, request, folder, tmp_path):
     tables_dir = request.getfixturevalue(folder)
     df = exports.training_csv_roundtrip(spark, tables_dir, str(tmp_path))
     assert_matches_sql(df, tables_dir, exports.TRAINING_CSV_ROUNDTRIP_SQL, rel=0, abs_=0)
+
+
+def test_line_breaks_survive_and_every_header_counts(spark, tmp_path):
+    df = spark.createDataFrame([("a\nb", 1), ("c\r\n,d", 2)], "a string, b int")
+    assert_same_rows(spark_rows(exports.roundtrip(spark, df, str(tmp_path / "t"))), spark_rows(df))
+    folder = tmp_path / "two"
+    folder.mkdir()
+    (folder / "1.csv").write_text("a,b\nx,1\n")
+    (folder / "2.csv").write_text("b,a\n2,y\n")
+    with pytest.raises(Exception, match="header"):
+        read_headed_csv(spark, str(folder), df.schema).collect()
