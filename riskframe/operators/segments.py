@@ -43,6 +43,8 @@ class Segmentation:
     means: tuple[float, float, float]
     scales: tuple[float, float, float]
     centers: tuple[tuple[float, float, float], ...]
+    ids: tuple[int, ...] | None = None
+    """Stored id of each centre; their positions if None."""
 
     def z(self, prefix: str = "") -> list[Column]:
         return [
@@ -53,7 +55,7 @@ class Segmentation:
     def nearest(self, z_cols: list[Column]) -> Column:
         """Struct (d2, cluster_id) of the nearest centre; ties to the lowest id."""
         cands = []
-        for j, center in enumerate(self.centers):
+        for j, center in zip(self.ids or range(len(self.centers)), self.centers):
             d2 = sum((z - F.lit(c)) * (z - F.lit(c)) for z, c in zip(z_cols, center))
             cands.append(F.struct(d2.alias("d2"), F.lit(j).alias("cluster_id")))
         return F.array_min(F.array(*cands))
@@ -115,6 +117,7 @@ def load_segmentations(centroids: DataFrame) -> dict[str, Segmentation]:
             (float(first.mean_recency), float(first.mean_frequency), float(first.mean_monetary)),
             scales,
             tuple((r.center_recency, r.center_frequency, r.center_monetary) for r in rows),
+            tuple(r.cluster_id for r in rows),
         )
     return segs
 
@@ -174,7 +177,7 @@ def segmentation_cost(rfm: DataFrame, segs: dict[str, Segmentation]) -> DataFram
         z = [((F.col(c).cast("double") - F.lit(m)) / F.lit(s)) for c, m, s in zip(RFM, seg.means, seg.scales)]
         cols.append(seg.nearest(z).alias(f"_b{i}"))
         aggs.append(F.sum(f"_b{i}.d2").alias(f"cost{i}"))
-        aggs.extend(F.max(F.when(F.col(f"_b{i}.cluster_id") == j, 1).otherwise(0)).alias(f"u{i}_{j}") for j in range(len(seg.centers)))
+        aggs.extend(F.max(F.when(F.col(f"_b{i}.cluster_id") == c, 1).otherwise(0)).alias(f"u{i}_{j}") for j, c in enumerate(seg.ids or range(len(seg.centers))))
         order.append((i, seg))
     agg = base.select(*cols).agg(F.count(F.lit(1)).alias("customers"), *aggs)
     entries = [
