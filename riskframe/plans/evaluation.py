@@ -41,10 +41,13 @@ def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every recorded fit with its metrics; the computed rows are appended to the run records."""
+    """Every recorded fit with its metrics; computed rows that the run records lack are appended there."""
     output_dir = output_dir or workspace.workspace(spark, "run_records")
     comparison = _comparison(spark, tables_dir)
-    comparison.where("source = 'computed'").write.mode("append").parquet(f"{output_dir}/computed_metrics")
+    records, computed = f"{output_dir}/computed_metrics", comparison.where("source = 'computed'")
+    if workspace.exists(spark, records):
+        computed = computed.join(spark.read.parquet(records).select("run_id"), "run_id", "left_anti").select(*computed.columns)
+    computed.write.mode("append").parquet(records)
     return comparison
 
 

@@ -90,7 +90,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Short id of input files (path, size, modification time), to reuse fitted results."""
+    """Short id of all files under ``paths`` (path, size, modification time), to reuse fitted results."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -100,7 +100,10 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
         if not fs.exists(p):
             parts.append(f"{path}:missing")
             continue
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        parts.append(f"{fs.makeQualified(p).toString()}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+        files = fs.listFiles(p, True)
+        found = []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+        parts += sorted(found)
     return uuid.uuid5(uuid.NAMESPACE_URL, "|".join(parts)).hex[:16]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from riskframe import FEATURES, LABEL
 from riskframe.operators import training as ops
 from riskframe.plans import scoring, training
+from riskframe.sources import workspace
 from tests.conftest import assert_matches_sql
 
 
@@ -113,3 +116,22 @@ def test_split_of_a_hot_repeated_row_is_exact(spark, monkeypatch):
     assert sum(v for (h, y, s), v in got.items() if y == 1 and s == "test") == quotas[1][1]
     assert sum(got.values()) == len(rows)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, ops.stratified_split(df.repartition(5)).collect()))
+
+
+def test_an_earlier_better_fit_is_served(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "checkpoint_root", lambda spark: str(tmp_path))
+    rows, runs = training._rows(spark, tiny), spark.read.parquet(f"{tiny}/model_runs.parquet")
+    first = training.fit_and_record(spark, rows, runs, str(tmp_path / "first"))
+    best = spark.read.parquet(str(tmp_path / "first" / "runs")).where(F.col("run_id") == first["served_run_id"])
+    best.withColumns({"run_id": F.lit("earlier"), "auc": F.lit(1.5)}).write.mode("append").parquet(workspace.workspace(spark, "run_records", "fits"))
+    assert training.fit_and_record(spark, rows, runs, str(tmp_path / "second"))["served_run_id"] == "earlier"
+
+
+def test_any_changed_file_changes_the_fingerprint(spark, tmp_path):
+    (tmp_path / "t" / "part").mkdir(parents=True)
+    nested = tmp_path / "t" / "part" / "f"
+    nested.write_text("aa")
+    before = workspace.input_fingerprint(spark, str(tmp_path / "t"))
+    assert before == workspace.input_fingerprint(spark, str(tmp_path / "t"))
+    os.utime(nested, (1, 1))
+    assert before != workspace.input_fingerprint(spark, str(tmp_path / "t"))
