@@ -25,6 +25,12 @@ PRE_TOKEN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: A worker's dictionary starts anew at this many entries; longer units are encoded each time.
 MOST_UNITS = 500_000
 LONGEST_UNIT = 100
+#: Letters before this code point have no other normal form.
+LATIN_END = "\u0250"
+#: Byte-level vocabularies write bytes that don't print as the letters from code point 256 on, in order.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+#: Marks that often end a word.
+ENDS = tuple(".,!?;:")
 #: Encoded pieces are handed on once they hold so many bytes.
 BATCH_BYTES = 16 << 20
 
@@ -32,15 +38,22 @@ BATCH_BYTES = 16 << 20
 class _Units(dict):
     """Unit of text -> what ``encode`` makes of its token ids."""
 
-    def __init__(self, tokenizer: Tokenizer, encode):
-        self.tokenizer, self.encode = tokenizer, encode
+    def __init__(self, tokenizer: Tokenizer, encode, lowers: bool):
+        self.tokenizer, self.model, self.encode, self.lowers = tokenizer, tokenizer.model, encode, lowers
         self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, text: str):
         return self.encode(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, unit: str):
-        value = self.whole(unit)
+        word = unit.lower() if self.lowers else unit
+        if unit[-1:] in ENDS and unit[-2:-1].isalpha():  # letters never share a pre-token with these
+            value = self[unit[:-1]] + self[unit[-1]]
+        elif max(unit, default="~") < LATIN_END and (word if self.lowers else word.removeprefix(" ")).isalpha():
+            # one pre-token that needs no normalizing, which is most of the work
+            value = self.encode([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))])
+        else:
+            value = self.whole(unit)
         if len(unit) <= LONGEST_UNIT:
             self[unit] = value
         return value
@@ -63,12 +76,13 @@ def _plain(definition: str) -> Tokenizer:
 
 @lru_cache(maxsize=1)
 def _id_units(definition: str) -> _Units:
-    return _Units(_plain(definition), lambda ids: np.array(ids, "<u4").tobytes())
+    tokenizer = _plain(definition)
+    return _Units(tokenizer, lambda ids: np.array(ids, "<u4").tobytes(), tokenizer.encode("A").ids == tokenizer.encode("a").ids)
 
 
 @lru_cache(maxsize=1)
 def _count_units(definition: str) -> _Units:
-    return _Units(_plain(definition), len)
+    return _Units(_plain(definition), len, False)
 
 
 def text_ids(text: str, units: _Units) -> bytes:
