@@ -11,6 +11,7 @@ all pairs, and every proposed link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -137,14 +138,35 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "node long, hashes array<long>")
 
 
-def _proposed(members: DataFrame, hubs: int, percent: int) -> DataFrame:
-    """Pairs ``a > b`` of each bucket's members with up to ``hubs`` of them, unless in one group or too unlike in size."""
-    member = F.struct("node", "size", "group")
-    chosen = F.array(*[F.min_by(member, F.xxhash64("node", "bucket", F.lit(i))) for i in range(hubs)])
+MEMBER = ("node", "size", "group", "group_size")
+
+
+def _comparable(members: DataFrame, percent: int) -> DataFrame:
+    """Drops members that are their own ``hub``, are in its group already, or differ too much from it in size."""
+    return members.where("group <> hub.group").where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+
+
+def _few_each(members: DataFrame, percent: int, hubs: int, seed: int) -> DataFrame:
+    """Pairs of each text with up to ``hubs`` others, so chosen that texts which share buckets tend to get the same."""
+    ranks = [F.xxhash64(F.lit(seed + i), "node") for i in range(hubs)]
+    stars = members.groupBy("bucket").agg(*[F.min_by(F.struct(*MEMBER), rank).alias(f"hub{i}") for i, rank in enumerate(ranks)])
+    found = members.join(stars, "bucket").select("bucket", *MEMBER, F.posexplode(F.array(*[f"hub{i}" for i in range(hubs)])).alias("i", "hub"))
+    return _pairs(_comparable(found, percent).groupBy("node", "i").agg(F.min_by("hub", F.xxhash64(F.col("i") + seed, "hub.node")).alias("hub"))).distinct()
+
+
+def _all_buckets(members: DataFrame, percent: int, hubs: int) -> DataFrame:
+    """Pairs of each text with up to ``hubs`` hubs of larger groups in every bucket it is in.
+
+    The members of a large group need not look for each text outside it too.
+    """
+    chosen = F.array(*[F.min_by(F.struct(*MEMBER), F.xxhash64("node", "bucket", F.lit(i))) for i in range(hubs)])
     stars = members.groupBy("bucket").agg(F.array_distinct(chosen).alias("hubs"))
-    return members.join(stars, "bucket").withColumn("hub", F.explode("hubs")).where("group <> hub.group").where(
-        100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
-    ).select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
+    found = members.join(stars, "bucket").withColumn("hub", F.explode("hubs"))
+    return _pairs(_comparable(found, percent).where("struct(group_size, group) < struct(hub.group_size, hub.group)")).distinct()
+
+
+def _pairs(stars: DataFrame) -> DataFrame:
+    return stars.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,20 +193,26 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     # texts with equal sets are one node, named after its smallest doc_id
     nodes = rows.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "size", F.col("node").alias("group"), F.explode("bands").alias("bucket"))
+    members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(buckets, "bucket").checkpoint()
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sets = _sets(texts.join(members.select("node").distinct(), "node", "left_semi"), width)
     sets = sets.join(nodes.select("node", "size"), "node").where(F.size("hashes") == F.col("size")).dropDuplicates(["node"]).checkpoint()
 
-    # A star misses texts that resemble each other but not the hub, so buckets
-    # that still span several groups propose again, from more hubs.
-    links = _confirmed(_proposed(members, 1, percent), sets, percent)
-    groups = connected_components(links)
-    members = members.join(groups, "node", "left").withColumn("group", F.coalesce("component_id", "node"))
-    more = _confirmed(_proposed(members.drop("component_id"), 8, percent), sets, percent)
-    groups = connected_components(links.union(more))
+    # A few hubs for each text link most groups. Buckets that still span several
+    # groups then propose from many hubs, since texts can resemble each other
+    # without resembling the hub.
+    links, groups = None, None
+    for propose in (partial(_few_each, seed=0), partial(_few_each, seed=100), _all_buckets):
+        found = members.withColumns({"group": F.col("node"), "group_size": F.lit(1).cast("long")})
+        if groups is not None:
+            sizes = groups.groupBy("component_id").agg(F.count("*").alias("group_size"))
+            known = groups.join(sizes, "component_id").select("node", F.col("component_id").alias("group"), "group_size")
+            found = found.join(known, "node", "left_anti").unionByName(members.join(known, "node"))
+        more = _confirmed(propose(found, percent, hubs=8), sets, percent)
+        links = more if links is None else links.union(more)
+        groups = connected_components(links)
 
     named = rows.select("doc_id", "set_id").where("doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     named = named.join(groups, "node", "left").select("set_id", F.coalesce("component_id", "node").alias("component_id"))
