@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
@@ -117,11 +117,13 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """``node, hashes`` of every text."""
+    """``node, hashes, coarse`` of every text; ``coarse`` has the distinct last 16 bits of the hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out():
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "hashes"])
+            coarse = [np.unique((s & 0xFFFF).astype(np.uint16)).view(np.int16) for s in sets]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(coarse, pa.list_(pa.int16()))], ["node", "hashes", "coarse"])
 
         for batch in batches:
             ids, sets, held = [], [], 0
@@ -135,7 +137,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
             if ids:
                 yield out()
 
-    return docs.mapInArrow(run, "node long, hashes array<long>")
+    return docs.mapInArrow(run, "node long, hashes array<long>, coarse array<short>")
 
 
 MEMBER = ("node", "size", "group", "group_size")
@@ -170,12 +172,23 @@ def _pairs(stars: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    shared = F.size(F.array_intersect("left", "right"))
-    left, right = sets.select(F.col("node").alias("a"), F.col("hashes").alias("left")), sets.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(
-        100 * shared >= percent * (F.size("left") + F.size("right") - shared)
-    ).select("a", "b").checkpoint()
+    """The pairs whose full sets are similar enough.
+
+    A quarter of the bytes rules out most others first: sets share at most as
+    many hashes as their coarse forms do, plus those that fell together there.
+    """
+
+    def joined(pairs: DataFrame, form: str) -> DataFrame:
+        side = [sets.select(F.col("node").alias(n), F.struct(F.col(form).alias("set"), "size").alias(f"of_{n}")) for n in "ab"]
+        return pairs.join(side[0], "a").join(side[1], "b")
+
+    def similar(shared: Column) -> Column:
+        return 100 * shared >= percent * (F.col("of_a.size") + F.col("of_b.size") - shared)
+
+    common = F.size(F.array_intersect("of_a.set", "of_b.set"))
+    merged = F.least(*[F.col(f"of_{n}.size") - F.size(f"of_{n}.set") for n in "ab"])
+    likely = joined(pairs, "coarse").where(similar(F.least("of_a.size", "of_b.size", common + merged))).select("a", "b")
+    return joined(likely, "hashes").where(similar(common)).select("a", "b").checkpoint()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
