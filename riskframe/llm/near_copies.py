@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
@@ -25,6 +25,8 @@ from riskframe.sources.workspace import ensure_checkpoint_dir
 #: With 32 bands of 4 bins, two sets at a similarity of 0.75 miss each other 5 times in a million.
 BANDS, BAND_BINS = 32, 4
 BINS = BANDS * BAND_BINS
+#: 16 bins leave 4 bits each in one number.
+MARK_SHIFTS = np.arange(0, 64, 4, dtype=np.uint64)
 #: A worker's dictionary of word hashes starts anew at this many entries.
 MOST_WORDS = 1_000_000
 #: Arrays of shingles are handed on once they hold so many bytes.
@@ -75,8 +77,8 @@ def shingles(text: str, width: int) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """Smallest hash of each bin, empty bins filled from others, as one key per band."""
+def sketch(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest hash of each bin, empty bins filled from others: one key per band, and the last 4 bits of each."""
     bins, first = np.unique(hashes >> np.uint64(64 - BINS.bit_length() + 1), return_index=True)
     least = np.zeros(BINS, np.uint64)
     least[bins.astype(np.int64)] = hashes[first]
@@ -89,31 +91,34 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
         source[empty] = lenders[empty]
         empty = empty[~filled[source[empty]]]
     source[empty] = int(bins[0])
-    parts = least[source].reshape(BANDS, BAND_BINS)
+    least = least[source]
+    marks = np.bitwise_or.reduce((least & np.uint64(15)).reshape(-1, 16) << MARK_SHIFTS, axis=1)
+    parts = least.reshape(BANDS, BAND_BINS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for i in range(BAND_BINS):
         keys = _mixed(keys + parts[:, i])
-    return keys.view(np.int64)
+    return keys.view(np.int64), marks.view(np.int64)
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, bands``; without words, the last two are null."""
+    """``doc_id, n_shingles, set_id, bands, marks``; without words, the last three are null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, names, bands = [], [], []
+            counts, names, sketches = [], [], []
             for text in batch["text"]:
                 found = shingles(text.as_py() or "", width)
                 counts.append(len(found))
                 names.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                bands.append(sketch(found) if len(found) else None)
+                sketches.append(sketch(found) if len(found) else (None, None))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "bands"],
+                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(names, pa.binary()),
+                 *[pa.array([found[i] for found in sketches], pa.list_(pa.int64())) for i in range(2)]],
+                ["doc_id", "n_shingles", "set_id", "bands", "marks"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id binary, bands array<long>")
+        run, "doc_id long, n_shingles long, set_id binary, bands array<long>, marks array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -140,12 +145,26 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "node long, hashes array<long>, coarse array<short>")
 
 
-MEMBER = ("node", "size", "group", "group_size")
+MEMBER = ("node", "size", "marks", "group", "group_size")
 
 
 def _comparable(members: DataFrame, percent: int) -> DataFrame:
-    """Drops members that are their own ``hub``, are in its group already, or differ too much from it in size."""
-    return members.where("group <> hub.group").where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+    """Drops members that are in the group of their ``hub`` already, or can't be similar to it by size or sketch.
+
+    Similar texts agree in each bin with a chance of ``percent``. They may fall
+    short of that by five standard deviations, which one pair in millions exceeds.
+    """
+    share = percent / 100
+    fewest = BINS * share - 5 * (BINS * share * (1 - share)) ** 0.5
+    differing = sum(F.bit_count(_any_bit(F.col("marks")[i].bitwiseXOR(F.col("hub.marks")[i]))) for i in range(BINS // 16))
+    likely = members.where("group <> hub.group").where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+    return likely.where(differing <= BINS - fewest)
+
+
+def _any_bit(x: Column) -> Column:
+    """One bit for every 4 bits of ``x`` that are not all 0."""
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+    return x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
 
 
 def _few_each(members: DataFrame, percent: int, hubs: int, seed: int) -> DataFrame:
@@ -167,6 +186,19 @@ def _all_buckets(members: DataFrame, percent: int, hubs: int) -> DataFrame:
     return _pairs(_comparable(found, percent).where("struct(group_size, group) < struct(hub.group_size, hub.group)")).distinct()
 
 
+def _across_groups(members: DataFrame, percent: int, hubs: int) -> DataFrame:
+    """Pairs of each text with one text of each other group in every bucket it is in, for up to ``hubs`` groups.
+
+    A text whose only near copy hides in a large group is found from its own
+    side, since all members of that group meet it as a hub.
+    """
+    order = F.xxhash64("node", "bucket")
+    stars = members.groupBy("bucket", "group").agg(F.min_by(F.struct(*MEMBER), order).alias("hub"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("group", "bucket")))
+    stars = stars.withColumn("place", place).where(F.col("place") <= hubs).select("bucket", "hub")
+    return _pairs(_comparable(members.join(stars, "bucket"), percent)).distinct()
+
+
 def _pairs(stars: DataFrame) -> DataFrame:
     return stars.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
 
@@ -205,8 +237,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     rows = _sketches(docs, width).checkpoint()
     # texts with equal sets are one node, named after its smallest doc_id
     nodes = rows.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+    members = nodes.select("node", "size", "marks", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(buckets, "bucket").checkpoint()
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
@@ -214,16 +246,16 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     sets = sets.join(nodes.select("node", "size"), "node").where(F.size("hashes") == F.col("size")).dropDuplicates(["node"]).checkpoint()
 
     # A few hubs for each text link most groups. Buckets that still span several
-    # groups then propose from many hubs, since texts can resemble each other
+    # groups then propose from a hub of each, since texts can resemble each other
     # without resembling the hub.
     links, groups = None, None
-    for propose in (partial(_few_each, seed=0), partial(_few_each, seed=100), _all_buckets):
+    for propose in (partial(_few_each, hubs=8, seed=0), partial(_all_buckets, hubs=8), partial(_across_groups, hubs=32)):
         found = members.withColumns({"group": F.col("node"), "group_size": F.lit(1).cast("long")})
         if groups is not None:
             sizes = groups.groupBy("component_id").agg(F.count("*").alias("group_size"))
             known = groups.join(sizes, "component_id").select("node", F.col("component_id").alias("group"), "group_size")
             found = found.join(known, "node", "left_anti").unionByName(members.join(known, "node"))
-        more = _confirmed(propose(found, percent, hubs=8), sets, percent)
+        more = _confirmed(propose(found, percent), sets, percent)
         links = more if links is None else links.union(more)
         groups = connected_components(links)
 
