@@ -11,11 +11,13 @@ subquery.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import nan_to_null
-from riskframe.functions.times import parse_event_time, plus_one_day, whole_days
+from riskframe.functions.times import MICROS_PER_DAY, micros_between, parse_event_time, plus_one_day, whole_days
 
 VALUE_COLUMNS = [
     "total_transaction_value",
@@ -126,3 +128,27 @@ def customer_lookup(transactions: DataFrame, customer: str, **cols) -> DataFrame
     rows are aggregated; the snapshot scan reads one column of every row.
     """
     return customer_features(transactions, **cols).where(F.col("customer_id") == F.lit(customer))
+
+
+def customer_features_window(transactions: DataFrame, snapshot: datetime | None = None, days: int = 90) -> DataFrame:
+    """The seven features of every customer over the last ``days`` 24-hour periods before ``snapshot``.
+
+    Recency looks further back, so dormant customers stay, with zero activity
+    and no mean value. Rows without a valid time or after the snapshot don't
+    count. ``snapshot`` defaults to that of ``snapshot_date``.
+    """
+    at = F.lit(snapshot) if snapshot else snapshot_date(transactions).select("snapshot_time").scalar()
+    rows = transactions.select(
+        "customer_id", "transaction_id", parse_event_time(F.col("transaction_start_time")).alias("_t"),
+        nan_to_null(F.col("value")).alias("_v"), at.alias("_at"),
+    ).where(F.col("customer_id").isNotNull() & (F.col("_t") <= F.col("_at")))
+    recent = micros_between(F.col("_t"), F.col("_at")) < F.lit(days * MICROS_PER_DAY)
+    value = F.when(recent, F.col("_v"))
+    return rows.groupBy("customer_id").agg(
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("total_transaction_value"),
+        F.avg(value).alias("avg_transaction_value"),
+        F.count(value).alias("transaction_count"),
+        F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("std_dev_transaction_value"),
+        whole_days(F.max("_t"), F.max("_at")).alias("recency"),
+        F.count(F.when(recent, F.col("transaction_id"))).alias("frequency"),
+    ).withColumn("monetary", F.col("total_transaction_value"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import features as ops
@@ -36,6 +38,11 @@ def customer_lookup(spark: SparkSession, tables_dir: str, customer: str = HEAVIE
     return ops.customer_lookup(transactions(spark, tables_dir), customer)
 
 
+def customer_features_window(spark: SparkSession, tables_dir: str, snapshot: datetime | None = None, days: int = 90) -> DataFrame:
+    """The seven features over a trailing window, to describe customers anew for each period."""
+    return ops.customer_features_window(transactions(spark, tables_dir), snapshot, days)
+
+
 _CLEAN = f"""
 clean AS (
   SELECT customer_id, transaction_id, {valid_time('transaction_start_time')} AS t,
@@ -86,3 +93,20 @@ FROM per_customer c CROSS JOIN snap s
 CUSTOMER_LOOKUP_SQL = f"""
 SELECT * FROM ({CUSTOMER_FEATURES_SQL}) WHERE customer_id = '{HEAVIEST_CUSTOMER}'
 """
+
+CUSTOMER_FEATURES_WINDOW_SQL = f"""
+WITH {_CLEAN},
+timed AS (
+  SELECT c.*, epoch_us(s.latest) + 86400000000 - epoch_us(c.t) AS age
+  FROM clean c CROSS JOIN snap s WHERE customer_id IS NOT NULL AND t IS NOT NULL
+),
+recent AS (
+  SELECT customer_id, sum(v) AS total, avg(v) AS mean, count(v) AS n, stddev_samp(v) AS deviation, count(transaction_id) AS frequency
+  FROM timed WHERE age < 90 * 86400000000 GROUP BY customer_id
+),
+seen AS (SELECT customer_id, min(age) // 86400000000 AS recency FROM timed GROUP BY customer_id)
+SELECT customer_id, CAST(coalesce(total, 0) AS DOUBLE) AS total_transaction_value, mean AS avg_transaction_value,
+       coalesce(n, 0) AS transaction_count, coalesce(deviation, 0) AS std_dev_transaction_value,
+       CAST(recency AS BIGINT) AS recency, coalesce(frequency, 0) AS frequency, CAST(coalesce(total, 0) AS DOUBLE) AS monetary
+FROM seen LEFT JOIN recent USING (customer_id)
+"""

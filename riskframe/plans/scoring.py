@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.times import MICROS_PER_DAY
 from riskframe.operators import features as feature_ops
 from riskframe.operators import requests as request_ops
 from riskframe.operators import training as training_ops
@@ -80,3 +81,24 @@ def risk_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     to the next shows the proxy label or the model drifting.
     """
     return probability_bins(score_customers_from_transactions(spark, tables_dir), 10)
+
+
+def daily_tenths(scored: DataFrame) -> DataFrame:
+    """Requests per UTC day of arrival and tenth of ``risk_probability``, empty tenths kept.
+
+    Expects one row per request. A probability of 1 belongs to the last tenth.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_DAY)).cast("int"))
+    tenth = F.least(F.floor(F.col("risk_probability") * 10), F.lit(9))
+    counts = scored.groupBy(day.alias("arrival_date")).agg(
+        F.array(*[F.count_if(tenth == i) for i in range(10)]).alias("counts"), F.count(F.lit(1)).alias("day_requests")
+    )
+    return counts.select("arrival_date", F.posexplode("counts").alias("tenth", "requests"), "day_requests").withColumn(
+        "share", F.col("requests") / F.col("day_requests")
+    )
+
+
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the served risk probabilities spread on each day of arrival, to notice a decaying model or label."""
+    valid = request_ops.validate_requests(read_table(spark, tables_dir, "score_requests"))
+    return daily_tenths(score_rows(served_model(spark, tables_dir), valid, ["request_id", "received_at"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 
 from riskframe.operators import features as ops
@@ -75,3 +77,17 @@ def test_matches_expected_sql(spark, request, name, folder):
     df = getattr(plans, name)(spark, tables_dir)
     sql = getattr(plans, f"{name.upper()}_SQL")
     assert_matches_sql(df, tables_dir, sql)
+
+
+def test_window_keeps_dormant_customers(spark):
+    df = _tx(spark, [
+        ("a", "X", "2024-01-01T00:00:00Z", 5.0), ("b", "X", "2024-01-09T00:00:00Z", 1.0), ("b", "X", "2024-01-09T00:00:00Z", 3.0),
+        ("c", "dormant", "2024-01-03T00:00:00Z", 7.0), ("d", "later", "2024-01-11T00:00:01Z", 7.0), ("e", "untimed", "soon", 7.0),
+    ])
+    at = datetime(2024, 1, 10, tzinfo=timezone.utc)
+    got = [tuple(r) for r in ops.customer_features_window(df, at, days=7).collect()]
+    assert_same_rows(got, [("X", 4.0, 2.0, 2, 2.0**0.5, 1, 2, 4.0), ("dormant", 0.0, None, 0, 0.0, 7, 0, 0.0)])
+
+
+def test_window_matches_sql(spark, tiny):
+    assert_matches_sql(plans.customer_features_window(spark, tiny), tiny, plans.CUSTOMER_FEATURES_WINDOW_SQL)
