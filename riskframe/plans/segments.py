@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import FEATURES, LABEL
+from riskframe.functions.numbers import nan_to_null
+from riskframe.functions.times import MICROS_PER_DAY, micros_between, parse_event_time, whole_days
 from riskframe.operators import features as feature_ops
 from riskframe.operators import segments as ops
 from riskframe.sources import registry, workspace
@@ -79,6 +82,37 @@ def risk_flag(spark: SparkSession, tables_dir: str, model: str | None = None) ->
     return ops.flag(assigned, risky).select("customer_id", "cluster_id", "is_high_risk")
 
 
+def proxy_label_backtest(spark: SparkSession, tables_dir: str, days_back: tuple[int, ...] = (30, 60, 90), horizon: int = 30) -> DataFrame:
+    """How many flagged and unflagged customers transact again within ``horizon`` days of past cut-offs.
+
+    The cut-offs lie ``days_back`` 24-hour periods before the snapshot. Labels
+    rest on what was known then: earlier rows alone give a customer's recency,
+    frequency and monetary value, and the riskiest segment is chosen anew.
+    """
+    seg = given_segmentation(spark, tables_dir)
+    log = transactions(spark, tables_dir)
+    snapshot = feature_ops.snapshot_date(log).select(F.unix_micros("snapshot_time")).first()[0]
+    if snapshot is None:
+        return spark.createDataFrame([], "cutoff timestamp, is_high_risk int, customers bigint, returned bigint, return_rate double")
+    rows = log.select("customer_id", parse_event_time(F.col("transaction_start_time")).alias("t"), nan_to_null(F.col("value")).alias("v"))
+    rows = rows.where("customer_id IS NOT NULL AND t IS NOT NULL")
+    parts = []
+    for days in days_back:
+        cutoff = F.timestamp_micros(F.lit(snapshot - days * MICROS_PER_DAY))
+        before, after = F.col("t") < cutoff, micros_between(cutoff, F.col("t"))
+        customers = rows.groupBy("customer_id").agg(
+            whole_days(F.max(F.when(before, F.col("t"))), cutoff).alias("recency"),
+            F.count_if(before).alias("frequency"),
+            F.coalesce(F.sum(F.when(before, F.col("v"))), F.lit(0.0)).alias("monetary"),
+            F.max((after >= 0) & (after < horizon * MICROS_PER_DAY)).alias("returned"),
+        )
+        assigned = ops.assign(customers, seg)
+        flagged = ops.flag(assigned, ops.riskiest_cluster(ops.segment_summary(assigned)))
+        parts.append(flagged.groupBy(cutoff.alias("cutoff"), "is_high_risk").agg(
+            F.count(F.lit(1)).alias("customers"), F.count_if("returned").alias("returned")))
+    return reduce(DataFrame.unionByName, parts).withColumn("return_rate", F.col("returned") / F.col("customers"))
+
+
 def fit_segmentation(spark: SparkSession, rfm: DataFrame, k: int = K, starts: int = STARTS, seed: int = SEED,
                      max_iter: int = MAX_ITER) -> ops.Segmentation:
     """Standardise over usable customers and fit k-means; centres are the exact member means."""
