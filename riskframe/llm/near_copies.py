@@ -151,10 +151,11 @@ MEMBER = ("node", "size", "marks", "group", "group_size")
 def _comparable(members: DataFrame, percent: int) -> DataFrame:
     """Drops members that are in the group of their ``hub`` already, or can't be similar to it by size or sketch.
 
-    Similar texts agree in each bin with a chance of ``percent``. They may fall
-    short of that by five standard deviations, which one pair in millions exceeds.
+    Similar texts agree in each bin with a chance of ``percent``, and in one of
+    16 other bins because their 4 bits happen to be equal. They may fall short of
+    that by five standard deviations, which one pair in millions exceeds.
     """
-    share = percent / 100
+    share = percent / 100 + (1 - percent / 100) / 16
     fewest = BINS * share - 5 * (BINS * share * (1 - share)) ** 0.5
     differing = sum(F.bit_count(_any_bit(F.col("marks")[i].bitwiseXOR(F.col("hub.marks")[i]))) for i in range(BINS // 16))
     likely = members.where("group <> hub.group").where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
@@ -172,7 +173,8 @@ def _few_each(members: DataFrame, percent: int, hubs: int, seed: int) -> DataFra
     ranks = [F.xxhash64(F.lit(seed + i), "node") for i in range(hubs)]
     stars = members.groupBy("bucket").agg(*[F.min_by(F.struct(*MEMBER), rank).alias(f"hub{i}") for i, rank in enumerate(ranks)])
     found = members.join(stars, "bucket").select("bucket", *MEMBER, F.posexplode(F.array(*[f"hub{i}" for i in range(hubs)])).alias("i", "hub"))
-    return _pairs(_comparable(found, percent).groupBy("node", "i").agg(F.min_by("hub", F.xxhash64(F.col("i") + seed, "hub.node")).alias("hub"))).distinct()
+    found = _comparable(found, percent).select("node", "i", F.struct("hub.node").alias("hub"))
+    return _pairs(found.groupBy("node", "i").agg(F.min_by("hub", F.xxhash64(F.col("i") + seed, "hub.node")).alias("hub"))).distinct()
 
 
 def _all_buckets(members: DataFrame, percent: int, hubs: int) -> DataFrame:
@@ -238,9 +240,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     # texts with equal sets are one node, named after its smallest doc_id
     nodes = rows.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
-    members = nodes.select("node", "size", "marks", F.explode("bands").alias("bucket"))
+    nodes = nodes.checkpoint()
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = members.join(buckets, "bucket").checkpoint()
+    # most buckets hold one text, so sketches join only what is left
+    members = members.join(buckets, "bucket").join(nodes.select("node", "size", "marks"), "node").checkpoint()
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sets = _sets(texts.join(members.select("node").distinct(), "node", "left_semi"), width)
     sets = sets.join(nodes.select("node", "size"), "node").where(F.size("hashes") == F.col("size")).dropDuplicates(["node"]).checkpoint()
@@ -254,7 +258,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
         if groups is not None:
             sizes = groups.groupBy("component_id").agg(F.count("*").alias("group_size"))
             known = groups.join(sizes, "component_id").select("node", F.col("component_id").alias("group"), "group_size")
-            found = found.join(known, "node", "left_anti").unionByName(members.join(known, "node"))
+            found = members.join(known, "node", "left").withColumns({
+                "group": F.coalesce("group", "node"), "group_size": F.coalesce("group_size", F.lit(1).cast("long"))})
         more = _confirmed(propose(found, percent), sets, percent)
         links = more if links is None else links.union(more)
         groups = connected_components(links)
