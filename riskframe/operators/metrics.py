@@ -6,9 +6,10 @@ Confusion counts are ``count_if`` aggregates per run. The exact ROC AUC is
 
 which needs, for every distinct score, the negatives below it. Instead of a
 window over a whole run (one task per run), scores are first collapsed to
-(run, score, pos, neg), then cut into equal-width score buckets: bucket
-totals (a few thousand rows per run) give the negatives below each bucket,
-and a window partitioned by (run, bucket) gives the rest. The per-run and
+(run, score, pos, neg), then cut at approximate quantiles of a run's distinct
+scores, so buckets stay even however the scores are packed. Bucket totals (a
+few hundred rows per run) give the negatives below each bucket, and a window
+partitioned by (run, bucket) gives the rest. The per-run and
 per-bucket tables are joined without hints: adaptive execution broadcasts
 them when their measured size is small and shuffles otherwise.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import ratio_or_zero
 
-AUC_BUCKETS = 4096
+AUC_BUCKETS = 256
 
 
 def with_prediction(scores: DataFrame, threshold: float = 0.5, score_col: str = "score") -> DataFrame:
@@ -42,20 +43,20 @@ def confusion_counts(scores: DataFrame, threshold: float = 0.5, run_col: str = "
 
 
 def roc_auc(scores: DataFrame, run_col: str = "run_id", buckets: int = AUC_BUCKETS) -> DataFrame:
-    """run, positives, negatives and exact AUC with ties counted as one half (NULL without both classes)."""
-    scored = scores.where(F.col("score").isNotNull())
-    per_score = scored.groupBy(run_col, "score").agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
-    )
-    ranges = scored.groupBy(run_col).agg(
-        F.min("score").alias("_lo"), F.max("score").alias("_hi"),
-        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"),
+    """run, positives, negatives and exact AUC with ties counted as one half (NULL without both classes).
+
+    Every run has a row, also one without any score.
+    """
+    scored = F.col("score").isNotNull()
+    runs = scores.groupBy(run_col).agg(
+        F.count_if(scored & (F.col("label") == 1)).alias("positives"), F.count_if(scored & (F.col("label") == 0)).alias("negatives")
     )
-    span = F.col("_hi") / 2 - F.col("_lo") / 2
-    pos_in_range = F.when(span > 0, (F.col("score") / 2 - F.col("_lo") / 2) / span * F.lit(float(buckets))).otherwise(F.lit(0.0))
-    bucketed = per_score.join(ranges.select(run_col, "_lo", "_hi"), run_col).withColumn(
-        "_b", F.least(F.floor(pos_in_range), F.lit(buckets - 1)).cast("int")
+    per_score = scores.where(scored).groupBy(run_col, "score").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
+    cuts = per_score.groupBy(run_col).agg(F.percentile_approx("score", [i / buckets for i in range(buckets)]).alias("_cuts"))
+    bucket = F.size(F.filter("_cuts", lambda cut: cut < F.col("score")))
+    bucketed = per_score.join(cuts, run_col).withColumn("_b", bucket).drop("_cuts")
     totals = bucketed.groupBy(run_col, "_b").agg(F.sum("neg").alias("_bneg"))
     offsets = totals.withColumn(
         "_neg_before",
@@ -69,7 +70,7 @@ def roc_auc(scores: DataFrame, run_col: str = "run_id", buckets: int = AUC_BUCKE
         .groupBy(run_col)
         .agg(F.sum("_c").alias("_pairs"))
     )
-    out = ranges.join(contrib, run_col, "left")
+    out = runs.join(contrib, run_col, "left")
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return out.select(
         run_col, "positives", "negatives",

@@ -166,30 +166,27 @@ def flag(assigned: DataFrame, risky: int | None) -> DataFrame:
     return assigned.withColumn("is_high_risk", F.when(hit, F.lit(1)).otherwise(F.lit(0)))
 
 
-def segmentation_cost(rfm: DataFrame, segs: dict[str, Segmentation]) -> DataFrame:
-    """Per stored segmentation: total squared distance, customers and clusters in use, in one pass."""
-    spark = rfm.sparkSession
-    if not segs:
-        return spark.createDataFrame([], "model_id string, cost double, customers bigint, clusters_used bigint")
-    base = usable(rfm)
-    cols, aggs, order = [], [], []
-    for i, seg in enumerate(segs.values()):
-        z = [((F.col(c).cast("double") - F.lit(m)) / F.lit(s)) for c, m, s in zip(RFM, seg.means, seg.scales)]
-        cols.append(seg.nearest(z).alias(f"_b{i}"))
-        aggs.append(F.sum(f"_b{i}.d2").alias(f"cost{i}"))
-        aggs.extend(F.max(F.when(F.col(f"_b{i}.cluster_id") == c, 1).otherwise(0)).alias(f"u{i}_{j}") for j, c in enumerate(seg.ids or range(len(seg.centers))))
-        order.append((i, seg))
-    agg = base.select(*cols).agg(F.count(F.lit(1)).alias("customers"), *aggs)
-    entries = [
-        F.struct(
-            F.lit(seg.model_id).alias("model_id"),
-            F.coalesce(F.col(f"cost{i}"), F.lit(0.0)).alias("cost"),
-            F.col("customers").alias("customers"),
-            sum((F.coalesce(F.col(f"u{i}_{j}"), F.lit(0)) for j in range(len(seg.centers))), F.lit(0)).cast("long").alias("clusters_used"),
-        )
-        for i, seg in order
-    ]
-    return agg.select(F.inline(F.array(*entries)))
+def segmentation_cost(rfm: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per stored segmentation: total squared distance, customers and clusters in use, in one pass.
+
+    All segmentations travel as one array, a few hundred bytes each, so the
+    plan is the same for any number of them. Customers meet them row by row
+    and are summed up before anything is shuffled.
+    """
+    scales = [F.when(F.col(f"std_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"std_{c}")).alias(f"scale_{c}") for c in RFM]
+    center = F.struct("cluster_id", *[f"center_{c}" for c in RFM], *[f"mean_{c}" for c in RFM], *scales)
+    models = centroids.groupBy("model_id").agg(F.collect_list(center).alias("centers"))
+
+    def to_center(m: Column) -> Column:
+        gaps = [(F.col(c).cast("double") - m[f"mean_{c}"]) / m[f"scale_{c}"] - m[f"center_{c}"] for c in RFM]
+        return F.struct(sum(g * g for g in gaps).alias("d2"), m["cluster_id"].alias("cluster_id"))
+
+    stored = models.agg(F.collect_list(F.struct("model_id", "centers"))).scalar()
+    each = usable(rfm).select(*RFM, F.explode(stored).alias("model"))
+    nearest = each.select("model.model_id", F.array_min(F.transform("model.centers", to_center)).alias("best"))
+    clusters = nearest.groupBy("model_id", F.col("best.cluster_id").alias("cluster_id")).agg(F.sum("best.d2").alias("cost"), F.count(F.lit(1)).alias("customers"))
+    totals = clusters.groupBy("model_id").agg(F.sum("cost").alias("cost"), F.sum("customers").alias("customers"), F.count(F.lit(1)).alias("clusters_used"))
+    return models.select("model_id").join(totals, "model_id", "left").fillna(0, ["cost", "customers", "clusters_used"])
 
 
 def fit_kmeans(

@@ -57,8 +57,7 @@ def segment_assignment(spark: SparkSession, tables_dir: str, model: str | None =
 
 def segmentation_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored segmentation: total squared distance, customers and clusters in use."""
-    segs = ops.load_segmentations(_centroids(spark, tables_dir))
-    return ops.segmentation_cost(_rfm(spark, tables_dir), segs)
+    return ops.segmentation_cost(_rfm(spark, tables_dir), _centroids(spark, tables_dir))
 
 
 def segment_summary(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:

@@ -41,6 +41,18 @@ def test_auc_matches_pairwise_count_with_many_buckets_and_ties(spark):
         assert got == pytest.approx(want, rel=1e-12)
 
 
+def test_auc_of_scores_packed_at_both_ends_and_of_unscored_runs(spark):
+    rng = np.random.default_rng(4)
+    labels, near = rng.integers(0, 2, 2000), rng.random(2000) * 1e-9
+    scores = np.where(rng.random(2000) < 0.5, near, 1 - near)
+    pos, neg = scores[labels == 1], scores[labels == 0]
+    want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    rows = _scores(spark, labels.tolist(), scores.tolist()).union(_scores(spark, [0, 1], [None, None], "unscored"))
+    got = {r.run_id: r for r in ops.roc_auc(rows).collect()}
+    assert got["r"].auc == pytest.approx(want, rel=1e-12)
+    assert tuple(got["unscored"]) == ("unscored", 0, 0, None)
+
+
 NAMES = ["holdout_predictions", "confusion_counts", "roc_auc", "classification_metrics", "model_comparison", "best_model"]
 
 

@@ -77,7 +77,10 @@ def test_proxy_label_and_training_table(spark, sf001, tmp_path):
 
 def test_stored_cluster_ids_come_back(spark):
     rows = [("m", i, None, float(c), 0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0) for i, c in ((1, 10), (2, 20), (5, 30))]
-    seg = ops.load_segmentations(spark.createDataFrame(rows, ops.CENTROID_SCHEMA))["m"]
+    stored = spark.createDataFrame(rows, ops.CENTROID_SCHEMA)
+    seg = ops.load_segmentations(stored)["m"]
     rfm = spark.createDataFrame([("a", 31, 0, 0.0), ("b", 9, 0, 0.0), ("c", 15, 0, 0.0)], "customer_id string, recency long, frequency long, monetary double")
     assert {r.customer_id: r.cluster_id for r in ops.assign(rfm, seg).collect()} == {"a": 5, "b": 1, "c": 1}
-    assert ops.segmentation_cost(rfm, {"m": seg}).first().clusters_used == 2
+    cost = [tuple(r) for r in ops.segmentation_cost(rfm, stored).collect()]
+    assert cost == [("m", 27.0, 3, 2)]  # 1 + 1 + 25 from the centres at 30, 10 and 10
+    assert [tuple(r) for r in ops.segmentation_cost(rfm.limit(0), stored).collect()] == [("m", 0.0, 0, 0)]
