@@ -22,12 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while (now := _state(links)) != state:
         state = now
-        both = links.union(links.select("b", "a"))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
-        links = smaller.select("a", F.col("least").alias("b")).union(smaller.where("b <> least").select("b", "least")).distinct().checkpoint()
+        smaller = larger.join(least, "a").select(F.inline(F.array(*[F.struct(F.col(n).alias("a"), F.col("least").alias("b")) for n in "ab"])))
+        links = smaller.where("a <> b").distinct().checkpoint()
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(roots)
 

@@ -252,7 +252,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     # A few hubs for each text link most groups. Buckets that still span several
     # groups then propose from a hub of each, since texts can resemble each other
     # without resembling the hub.
-    links, groups = None, None
+    groups = None
     for propose in (partial(_few_each, hubs=8, seed=0), partial(_all_buckets, hubs=8), partial(_across_groups, hubs=32)):
         found = members.withColumns({"group": F.col("node"), "group_size": F.lit(1).cast("long")})
         if groups is not None:
@@ -260,8 +260,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
             known = groups.join(sizes, "component_id").select("node", F.col("component_id").alias("group"), "group_size")
             found = members.join(known, "node", "left").withColumns({
                 "group": F.coalesce("group", "node"), "group_size": F.coalesce("group_size", F.lit(1).cast("long"))})
-        more = _confirmed(propose(found, percent), sets, percent)
-        links = more if links is None else links.union(more)
+        links = _confirmed(propose(found, percent), sets, percent)
+        if groups is not None:  # these stand for all earlier links
+            links = links.union(groups.select("node", "component_id"))
         groups = connected_components(links)
 
     named = rows.select("doc_id", "set_id").where("doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("node"))
