@@ -4,8 +4,9 @@ Texts are compared by their sets of word shingles. A set is sketched by one
 hash function whose range is cut into bins, with the smallest hash of each bin
 kept; empty bins borrow from a filled one that depends on the bin alone, so
 equal sets borrow alike. Texts that agree on a whole band of bins share a
-bucket. A bucket proposes links from one of its texts to the others, never
-all pairs, and every proposed link is confirmed on the full sets.
+bucket. A bucket proposes links from a few of its texts to the others. Links
+between the groups so found come from a join on rare shingles. Every proposed
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -188,17 +189,31 @@ def _all_buckets(members: DataFrame, percent: int, hubs: int) -> DataFrame:
     return _pairs(_comparable(found, percent).where("struct(group_size, group) < struct(hub.group_size, hub.group)")).distinct()
 
 
-def _across_groups(members: DataFrame, percent: int, hubs: int) -> DataFrame:
-    """Pairs of each text with one text of each other group in every bucket it is in, for up to ``hubs`` groups.
+def _between_groups(members: DataFrame, percent: int, sets: DataFrame) -> DataFrame:
+    """Every pair that can be similar, of texts in different groups that both share buckets with other groups.
 
-    A text whose only near copy hides in a large group is found from its own
-    side, since all members of that group meet it as a hub.
+    With all sets in one order, a shingle that two texts share first leaves them
+    at most what follows it to share. So similar texts meet in a shingle near the
+    start of both. Shingles within one group come first, as they can't lead to
+    another, then rare ones: texts that share only a template hardly ever meet.
     """
-    order = F.xxhash64("node", "bucket")
-    stars = members.groupBy("bucket", "group").agg(F.min_by(F.struct(*MEMBER), order).alias("hub"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("group", "bucket")))
-    stars = stars.withColumn("place", place).where(F.col("place") <= hubs).select("bucket", "hub")
-    return _pairs(_comparable(members.join(stars, "bucket"), percent)).distinct()
+
+    def several(found: DataFrame, key: str) -> DataFrame:
+        return found.groupBy(key).agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select(key, "n")
+
+    texts = members.join(several(members, "bucket"), "bucket", "left_semi").select("node", "group").distinct()
+    held = sets.join(texts, "node").select("node", "size", "group", F.explode("hashes").alias("shingle")).checkpoint()
+    texts = held.join(several(held, "shingle"), "shingle").groupBy("node", "size", "group").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    texts = texts.withColumn("before", F.col("size") - F.size("shared"))
+    early = F.floor(F.col("size") * (100 - percent) / 100) + 1 - F.col("before")
+    first = F.posexplode(F.slice("shared", 1, F.greatest(early, F.lit(0)).cast("int"))).alias("i", "first")
+    texts = texts.select("node", "size", "group", "before", first)
+    texts = texts.select("first.shingle", F.struct("node", "size", "group", (F.col("size") - F.col("before") - F.col("i")).alias("left")).alias("text")).checkpoint()
+    # the smaller text of a pair has the shingle even nearer to its start
+    smaller = texts.where(100 * F.col("text.left") >= percent * (2 * F.col("text.size") - F.col("text.left"))).withColumnRenamed("text", "hub")
+    found = smaller.join(texts.select("shingle", "text.*"), "shingle").where("group <> hub.group AND struct(hub.size, hub.node) < struct(size, node)")
+    shared = F.least("left", "hub.left")
+    return _pairs(found.where(100 * shared >= percent * (F.col("size") + F.col("hub.size") - shared))).distinct()
 
 
 def _pairs(stars: DataFrame) -> DataFrame:
@@ -249,11 +264,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     sets = _sets(texts.join(members.select("node").distinct(), "node", "left_semi"), width)
     sets = sets.join(nodes.select("node", "size"), "node").where(F.size("hashes") == F.col("size")).dropDuplicates(["node"]).checkpoint()
 
-    # A few hubs for each text link most groups. Buckets that still span several
-    # groups then propose from a hub of each, since texts can resemble each other
-    # without resembling the hub.
+    # A few hubs for each text link most groups. Texts can resemble each other
+    # without resembling a hub, so those in buckets that still span several groups
+    # are then compared by their rarest shingles, without a bound on pairs.
     groups = None
-    for propose in (partial(_few_each, hubs=8, seed=0), partial(_all_buckets, hubs=8), partial(_across_groups, hubs=32)):
+    for propose in (partial(_few_each, hubs=8, seed=0), partial(_all_buckets, hubs=8), partial(_between_groups, sets=sets)):
         found = members.withColumns({"group": F.col("node"), "group_size": F.lit(1).cast("long")})
         if groups is not None:
             sizes = groups.groupBy("component_id").agg(F.count("*").alias("group_size"))

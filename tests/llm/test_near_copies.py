@@ -53,6 +53,19 @@ def test_edited_short_and_empty_texts(spark, docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def words(name, n):
+    return [f"{name}_{i}" for i in range(n)]
+
+
+def test_copies_among_many_texts_of_one_template(spark, docs):
+    """Any two texts share 84 of 116 words, too few; each pair has two more in common."""
+    rows = [(i, words("template", 84) + words(f"own{i}", 16)) for i in range(1000)]
+    for i in range(0, 200, 2):
+        rows[i + 1][1][-2:] = rows[i][1][-2:]
+    got = near_copies(docs([(i, " ".join(text)) for i, text in rows]), width=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 if i < 200 else i for i, _ in rows}
+
+
 def test_repeated_rows_and_missing_ids(spark, docs):
     got = near_copies(docs([(7, "a b c"), (7, "a b c"), (9, "a b c"), (None, "a b c")])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (7, 7, True), (7, 7, True), (9, 7, False)]
