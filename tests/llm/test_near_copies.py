@@ -66,6 +66,14 @@ def test_copies_among_many_texts_of_one_template(spark, docs):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 if i < 200 else i for i, _ in rows}
 
 
+def test_one_link_between_two_large_groups(spark, docs):
+    """Texts share 90 words within a group and 84 across; one pair across has two more in common."""
+    rows = [(i, words("both", 84) + words(f"group{i % 2}", 6) + words(f"own{i}", 10)) for i in range(1000)]
+    rows[501][1][-2:] = rows[500][1][-2:]
+    got = near_copies(docs([(i, " ".join(text)) for i, text in rows]), width=1).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_repeated_rows_and_missing_ids(spark, docs):
     got = near_copies(docs([(7, "a b c"), (7, "a b c"), (9, "a b c"), (None, "a b c")])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (7, 7, True), (7, 7, True), (9, 7, False)]
