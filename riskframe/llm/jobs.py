@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import embedding_copies, lines, mixing, near_copies, packing, quality, tokens, toxicity, vector_search, warc
+from riskframe.llm import bpe, embedding_copies, lines, mixing, near_copies, packing, quality, tokens, toxicity, vector_search, warc
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import fresh_folder
 
@@ -110,3 +110,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = quality.fit_quality(_labelled(spark, tables_dir, docs, "quality", _fold(3) != 1))
     return _scored(quality.score_quality(docs, model, "doc_id"), _fold(3) == 1, "quality")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token ids and back, with digests of both to compare corpora and tokenizers by."""
+    file = _tokenizer(None, "byte_bpe_50k.json")
+    decoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, tables_dir, "documents"), file), file)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
