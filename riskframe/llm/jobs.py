@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, embedding_copies, lines, mixing, near_copies, packing, quality, tokens, toxicity, vector_search, warc
+from riskframe.llm import alignment, bpe, embedding_copies, lines, mixing, near_copies, packing, quality, tokens, toxicity, vector_search, warc
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import fresh_folder
 
@@ -118,3 +118,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, tables_dir, "documents"), file), file)
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tokens of a byte-level and a sentencepiece vocabulary match in every document, to carry models over."""
+    files = [_tokenizer(None, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.link_counts(read_table(spark, tables_dir, "documents"), *files)
