@@ -10,12 +10,14 @@ the corpus moves one row per block and pair.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,19 @@ MOST_UNITS = 200_000
 BLOCK_UNITS = 500_000
 MARK = "▁"  # stands for a space in sentencepiece vocabularies
 
-Groups = list[tuple[list[int], list[int]]]
+
+class Unit(NamedTuple):
+    """Numbers of A's and B's tokens and of groups, the groups as ``a1,a2|b1;a3|b2``, and linked pairs of ids with their times."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    text: str
+    pairs: bytes
+    times: bytes
+
+
+NOTHING = Unit(0, 0, 0, "", b"", b"")
 
 
 class Aligner:
@@ -50,79 +64,97 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.a.no_truncation()
         self.a.no_padding()
-        self.a_bytes = {i: token_bytes(t) for t, i in self.a.get_vocab().items()}
+        names = sorted(self.a.get_vocab().items(), key=lambda x: x[1])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
-        self.space = [self.b.piece_to_id(MARK)]
+        pieces_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
+        self.bytes = {i: token_bytes(t) for t, i in names}, pieces_bytes
+        self.lengths = np.zeros(names[-1][1] + 1, np.int64), np.array([len(p) for p in pieces_bytes])
+        for i, token in self.bytes[0].items():
+            self.lengths[0][i] = len(token)
         # both end a token before white space, except where B has pieces with white space inside
         inner = {c for i, p in enumerate(pieces) if not self.b.is_byte(i) for c in p[1:]}
         spaces = [c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c)]
         joined = [c for c in spaces if c in inner or c == " " and any(MARK in p.lstrip(MARK) for p in pieces)]
         more = f"(?:[{''.join(map(re.escape, joined))}][{SPACE}]*[^{SPACE}]*)*" if joined else ""
         self.cut = re.compile(f"[{SPACE}]*[^{SPACE}]+{more}|[{SPACE}]+")
-        self.units: dict[str, tuple] = {}
-
-    def tokens(self, unit: str) -> tuple[list[int], list[int], list[int], list[int]] | None:
-        """Ids and byte ends of both tokenizers' tokens; None where their bytes aren't the unit's."""
-        a = self.a.encode(unit, add_special_tokens=False)
-        if unit == " ":
-            b_ids, b_ends = self.space, [1]
-        else:  # B's own space stands for the unit's, or comes before it
-            own = unit[0] == " "
-            pieces = self.b.encode(unit[1:] if own else unit, return_type="proto").pieces
-            pieces = pieces if own else pieces[1:]
-            b_ids, b_ends = [p.id for p in pieces], [p.end + own for p in pieces]
-        parts, whole = ([self.a_bytes[i] for i in a.ids], [self.b_bytes[i] for i in b_ids]), unit.encode()
-        if any(b"".join(p) != whole for p in parts):
-            return None
-        if len(whole) == len(unit):
-            return a.ids, [end for _, end in a.offsets], b_ids, b_ends
-        return a.ids, list(accumulate(map(len, parts[0]))), b_ids, list(accumulate(map(len, parts[1])))
-
-    def groups(self, unit: str) -> Groups | None:
-        """The ids of A and of B in each group."""
-        found = self.tokens(unit)
-        if found is None:
-            return None
-        a_ids, a_ends, b_ids, b_ends = found
-        groups, i, j, a_from, b_from = [], 0, 0, 0, 0
-        while i < len(a_ids) and j < len(b_ids):
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append((a_ids[a_from:i], b_ids[b_from:j]))
-                a_from, b_from = i, j
-        return groups
-
-    def unit(self, unit: str) -> tuple | None:
-        """Numbers of A's and B's tokens and of groups, the groups as text, and pairs of ids with how often they are linked."""
-        groups = self.groups(unit)
-        if groups is None:
-            return None
-        links: Counter[int] = Counter()
-        for a, b in groups:
-            if len(a) == len(b) == 1:
-                links[a[0] << 32 | b[0]] += 1
-            else:
-                b_times = Counter(b).items()
-                for x, n in Counter(a).items():
-                    for y, m in b_times:
-                        links[x << 32 | y] += n * m
-        text = ";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups])
-        return sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), text, list(links), list(links.values())
-
-    def find(self, units: list[str]) -> list[tuple | None]:
-        """``unit`` of each, looked up where it is known."""
+        # what B can't be given alone, as it would add its space
+        self.single = {}
+        for c in " .,!?;:":
+            piece = c.replace(" ", MARK)
+            if piece in pieces and not any(re.search(f"[^\\W\\d_]{re.escape(piece)}", p.replace("_", "")) for p in pieces):
+                [x], y = self.a.encode(c, add_special_tokens=False).ids, pieces.index(piece)
+                self.single[c] = Unit(1, 1, 1, f"{x}|{y}", np.array([x << 32 | y]).tobytes(), np.array([1]).tobytes())
+        self.units: dict[str, Unit | None] = dict(self.single)
+
+    def _tokens(self, units: list[str]) -> tuple[list[list[int]], list[list[int]], list[list[int]], list[list[int]]]:
+        """Ids of A's and B's tokens, and where the spans of A's and of B's tokens end."""
+        own = [u[0] == " " for u in units]  # B's own space stands for the unit's, else it comes before the unit
+        a = self.a.encode_batch(units, add_special_tokens=False)
+        b = self.b.encode([u[o:] for u, o in zip(units, own)], return_type="offset_mapping", num_threads=1)
+        b_ids = [r["ids"] if o else r["ids"][1:] for r, o in zip(b, own)]
+        b_ends = [[end + o for _, end in (r["offsets"] if o else r["offsets"][1:])] for r, o in zip(b, own)]
+        return [e.ids for e in a], b_ids, [[end for _, end in e.offsets] for e in a], b_ends
+
+    def align(self, units: list[str]) -> list[Unit | None]:
+        """Each unit's tokens in groups; None where the tokens' bytes aren't the unit's."""
+        *ids, a_spans, b_spans = self._tokens(units)
+        whole = [u.encode() for u in units]
+        good = np.ones(len(units), bool)
+        if any(b"".join([of[i] for i in chain.from_iterable(side)]) != b"".join(whole) for side, of in zip(ids, self.bytes)):
+            good[:] = [all(b"".join([of[i] for i in side[k]]) == w for side, of in zip(ids, self.bytes)) for k, w in enumerate(whole)]
+        sizes, plain = np.array([len(w) for w in whole], np.int64), np.array([len(w) == len(u) for w, u in zip(whole, units)], bool)
+        base = np.cumsum(sizes) - sizes
+        sides = []
+        for side, spans, lengths in zip(ids, (a_spans, b_spans), self.lengths):
+            unit = np.repeat(np.arange(len(units)), [len(x) for x in side])
+            flat, ends = (np.fromiter(chain.from_iterable(x), np.int64, len(unit)) for x in (side, spans))
+            unit, flat, ends = unit[good[unit]], flat[good[unit]], ends[good[unit]]
+            exact = np.cumsum(lengths[flat]) + (np.cumsum(~good * sizes))[unit]  # the units left out lie in between
+            sides.append((flat, unit, np.where(plain[unit], base[unit] + ends, exact)))
+        (a, a_unit, a_ends), (b, b_unit, b_ends) = sides
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        group = np.concatenate([np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)])
+
+        # the groups as text: A's ids, then B's
+        side, unit = np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a_unit, b_unit])
+        order = np.argsort(2 * group + side, kind="stable")
+        part = (2 * group + side)[order]
+        last = np.append(part[1:] != part[:-1], True)[: len(part)]
+        texts = [""] * (2 * len(order))
+        texts[::2] = map(str, np.concatenate([a, b])[order].tolist())
+        texts[1::2] = map(",|;".__getitem__, np.where(last, 1 + part % 2, 0).tolist())
+        places = np.searchsorted(unit[order], np.arange(len(units) + 1)).tolist()
+
+        # pairs of ids in each group, equal ones once
+        (a_key, a_times), (b_key, b_times) = (np.unique(group[side == s] << 32 | x, return_counts=True) for s, x in enumerate((a, b)))
+        b_first, b_last = (np.searchsorted(b_key >> 32, a_key >> 32, how) for how in ("left", "right"))
+        repeats = b_last - b_first
+        other = np.arange(repeats.sum()) + np.repeat(b_first - (np.cumsum(repeats) - repeats), repeats)
+        pairs, times = np.repeat(a_key, repeats) << 32 | b_key[other] & 0xFFFFFFFF, np.repeat(a_times, repeats) * b_times[other]
+        n_groups = np.bincount(np.searchsorted(base, cuts - 1, "right") - 1, minlength=len(units)) if len(cuts) else np.zeros(len(units), np.int64)
+        of_group = np.concatenate([[0], np.cumsum(n_groups)])
+        at = (8 * np.searchsorted(np.repeat(a_key >> 32, repeats), of_group)).tolist()
+        pairs, times, n_groups, good = pairs.tobytes(), times.tobytes(), n_groups.tolist(), good.tolist()
+        return [
+            Unit(len(ids[0][k]), len(ids[1][k]), n_groups[k], "".join(texts[2 * places[k] : 2 * places[k + 1] - 1]), pairs[at[k] : at[k + 1]], times[at[k] : at[k + 1]])
+            if good[k] else None for k in range(len(units))]
+
+    def find(self, units: list[str]) -> list[Unit | None]:
+        """``align``, for units that aren't known yet. A mark after a letter is a unit of its own."""
         if len(self.units) > MOST_UNITS:
-            self.units.clear()
-        found = []
-        for u in units:
-            known = self.units.get(u, self)
-            if known is self:
-                known = self.unit(u)
-                if len(u) <= 100:
-                    self.units[u] = known
-            found.append(known)
+            self.units = dict(self.single)
+        new = [u for u in units if u not in self.units]
+        marked = [u for u in new if u[-1] in self.single and u[-2:-1].isalpha()]
+        stems = list({*new}.difference(marked).union(u[:-1] for u in marked).difference(self.units))
+        for at in range(0, len(stems), 10_000):
+            self.units |= zip(stems[at : at + 10_000], self.align(stems[at : at + 10_000]))
+        for u in marked:
+            stem, mark = self.units[u[:-1]], self.single[u[-1]]
+            self.units[u] = stem and Unit(stem.n_a + 1, stem.n_b + 1, stem.n_groups + 1, f"{stem.text};{mark.text}", stem.pairs + mark.pairs, stem.times + mark.times)
+        found = [self.units[u] for u in units]
+        for u in {*new, *stems}:
+            if len(u) > 100:
+                del self.units[u]
         return found
 
 
@@ -149,17 +181,17 @@ def _block(aligner: Aligner, number: int, ids: list, texts: list[list[str]]) ->
     known = aligner.find(list(numbers))
     doc = np.repeat(np.arange(len(texts)), np.diff(starts))
     bad = np.bincount(doc, np.array([k is None for k in known], bool)[unit], len(texts)) > 0
-    known = [k or (0, 0, 0, "", [], []) for k in known]
+    known = [k or NOTHING for k in known]
     figures = [np.where(bad, 0, _sums(np.array([k[i] for k in known], np.int64)[unit], starts)) for i in range(3)]
-    names, listed = [k[3] for k in known], unit.tolist()
+    names, listed = [k.text for k in known], unit.tolist()
     digests = ["" if bad[i] or at == to else hashlib.sha256(";".join(map(names.__getitem__, listed[at:to])).encode()).hexdigest()
                for i, (at, to) in enumerate(zip(starts.tolist(), starts[1:].tolist()))]
 
     # from units of each text to its pairs, both counted once with their times
-    sizes = np.array([len(k[4]) for k in known], np.int64)
+    sizes = np.array([len(k.pairs) // 8 for k in known], np.int64)
     first = np.cumsum(sizes) - sizes
-    pairs, pair = np.unique(np.fromiter(chain.from_iterable(k[4] for k in known), np.int64, sizes.sum()), return_inverse=True)
-    times = np.fromiter(chain.from_iterable(k[5] for k in known), np.int64, sizes.sum())
+    pairs, pair = np.unique(np.frombuffer(b"".join([k.pairs for k in known]), np.int64), return_inverse=True)
+    times = np.frombuffer(b"".join([k.times for k in known]), np.int64)
     good = ~bad[doc]
     each, n = np.unique(doc[good] * max(1, len(known)) + unit[good], return_counts=True)
     of, unit = each // max(1, len(known)), each % max(1, len(known))
@@ -215,8 +247,9 @@ def aligned_groups(docs: DataFrame, definition_file: str, model_file: str) -> Da
         kind = pa.list_(pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))]))
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"].to_pylist()):
-                found = [aligner.groups(u) for u in (aligner.cut.findall(" " + text) if text else [])]
-                groups = [] if None in found else [{"a": a, "b": b} for g in found for a, b in g]
+                found = aligner.find(aligner.cut.findall(" " + text)) if text else [None]
+                groups = [] if None in found else [dict(zip("ab", (map(int, ids.split(",")) for ids in g.split("|")))) for u in found for g in u.text.split(";")]
+                groups = [{k: list(v) for k, v in g.items()} for g in groups]
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()], pa.int64()), pa.array([groups], kind)], ["doc_id", "groups"])
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, groups array<struct<a: array<int>, b: array<int>>>")
@@ -239,17 +272,21 @@ def link_counts(docs: DataFrame, definition_file: str, model_file: str) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _aligner(*files.value), TaskContext.get().partitionId() << 32
         ids, texts, held = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = text.as_py()
-                ids.append(doc_id)
-                texts.append(aligner.cut.findall(" " + text) if text else [])
-                held += len(texts[-1])
-                if held > BLOCK_UNITS:
-                    yield _block(aligner, number, ids, texts)
-                    ids, texts, held, number = [], [], 0, number + 1
-        if ids:
-            yield _block(aligner, number, ids, texts)
+        gc.disable()  # nothing here has cycles; the collector would walk through all known units again and again
+        try:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                    text = text.as_py()
+                    ids.append(doc_id)
+                    texts.append(aligner.cut.findall(" " + text) if text else [])
+                    held += len(texts[-1])
+                    if held > BLOCK_UNITS:
+                        yield _block(aligner, number, ids, texts)
+                        ids, texts, held, number = [], [], 0, number + 1
+            if ids:
+                yield _block(aligner, number, ids, texts)
+        finally:
+            gc.enable()
 
     folder = fresh_folder(spark, "alignment")
     kinds = "block long, rows array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, pairs: long, groups_sha256: string>>, pair array<long>, docs array<long>, links binary"

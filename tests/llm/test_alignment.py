@@ -47,11 +47,12 @@ def groups(files):
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.one_of(st.text(), st.text("ab;) \n\r\té日🙂▁　")))
+@given(text=st.one_of(st.text(), st.text("ab;). \n\r\té日🙂▁　")))
 def test_units_align_as_the_whole(files, groups, text):
     aligner = alignment._aligner(*alignment._read(*files))
-    found = [aligner.groups(u) for u in (aligner.cut.findall(" " + text) if text else [])]
-    assert ([] if None in found else [g for u in found for g in u]) == groups(text)
+    found = aligner.find(aligner.cut.findall(" " + text)) if text else []
+    want = [",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups(text)]
+    assert ([] if None in found else [g for u in found for g in u.text.split(";")]) == want
 
 
 def expected(rows, groups):
