@@ -8,16 +8,17 @@ at once. Words with a wrong border are merged pair by pair.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from riskframe.llm.tokens import BATCH_BYTES, BYTE_LETTERS, LATIN_END, SPACE, read_definition
 
 LETTER_BYTES = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-#: A worker's dictionary of encoded words starts anew at this many entries; longer words don't stay in it.
+#: A worker's dictionary of encoded words sheds the unused ones at this many entries; longer words don't stay in it.
 MOST_WORDS, LONGEST_WORD = 400_000, 100
 
 
@@ -57,34 +58,31 @@ class Vocabulary:
     """
 
     def __init__(self, definition: str):
-        model = json.loads(definition)["model"]
+        self.model, model = Tokenizer.from_str(definition).model, json.loads(definition)["model"]
         names = model["vocab"]
         self.ids = {token_bytes(t): i for t, i in names.items()}
-        self.longest: dict[bytes, int] = {}
+        self.longest: dict[bytes, int] = {}  # by a token's first three bytes
         for token in self.ids:
-            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 1))
+            self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
         self.size = max(names.values(), default=0) + 1
         self.born = np.full(self.size, -1, np.int64)  # the merge that makes a token; -1 for single bytes
         self.parts = np.full((self.size, 2), -1, np.int64)
-        self.ranks: dict[tuple[int, int], int] = {}
-        self.made: list[int] = []
+        keys = np.empty(len(model["merges"]), np.int64)
         for rank, merge in enumerate(model["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             pair, made = (names[left], names[right]), names[left + right]
             if self.born[made] >= 0:
                 raise ValueError(f"several merges make the token {left + right!r}")
-            self.born[made], self.parts[made], self.ranks[pair] = rank, pair, rank
-            self.made.append(made)
-        keys = np.array([a * self.size + b for a, b in self.ranks], np.int64)
-        order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int64)
+            self.born[made], self.parts[made], keys[rank] = rank, pair, pair[0] * self.size + pair[1]
+        self.pair_ranks = np.argsort(keys)
+        self.pair_keys = keys[self.pair_ranks]
 
     def guess(self, word: bytes) -> list[int]:
         """The longest token that fits, again and again."""
-        found, at, n = [], 0, len(word)
+        found, at, n, longest, token_of = [], 0, len(word), self.longest.get, self.ids.get
         while at < n:
-            end = min(n, at + self.longest.get(word[at : at + 2], 1))
-            while (token := self.ids.get(word[at:end])) is None:
+            end = min(n, at + longest(word[at : at + 3], 2))
+            while (token := token_of(word[at:end])) is None:
                 end -= 1
             found.append(token)
             at = end
@@ -120,44 +118,14 @@ class Vocabulary:
         return result
 
     def merge(self, word: bytes) -> list[int]:
-        """Merges pairs in their order of rank, then from the left, until none is left."""
-        if len(word) > LONGEST_WORD:
-            return self._merge_long(word)
-        ids, rank_of = [self.ids[word[i : i + 1]] for i in range(len(word))], self.ranks.get
-        ranks = [rank_of(pair, NEVER) for pair in zip(ids, ids[1:])]
-        while ranks and (rank := min(ranks)) < NEVER:
-            i = ranks.index(rank)
-            ids[i : i + 2] = [self.made[rank]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), NEVER)
-            if i < len(ranks):
-                ranks[i] = rank_of((ids[i], ids[i + 1]), NEVER)
-        return ids
-
-    def _merge_long(self, word: bytes) -> list[int]:
-        """The same with a heap of pairs, so that time hardly grows faster than the word."""
-        ids: list[int | None] = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        waiting = [(self.ranks[p], i, i + 1, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.ranks]
-        heapq.heapify(waiting)
-        while waiting:
-            rank, i, j, pair = heapq.heappop(waiting)
-            if after[i] != j or (ids[i], ids[j]) != pair:
-                continue
-            ids[i], ids[j], after[i] = self.made[rank], None, after[j]
-            if after[i] < len(ids):
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(ids) and (p := (ids[a], ids[b])) in self.ranks:
-                    heapq.heappush(waiting, (self.ranks[p], a, b, p))
-        return [i for i in ids if i is not None]
+        """Merges pairs in their order of rank, then from the left, until none is left, as the library does."""
+        return [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of each word."""
         guesses = [self.guess(w) for w in words]
         lengths = np.array([len(g) for g in guesses], np.int64)
-        flat = np.fromiter((t for g in guesses for t in g), np.int64, lengths.sum())
+        flat = np.fromiter(chain.from_iterable(guesses), np.int64, lengths.sum())
         word = np.repeat(np.arange(len(words)), lengths)
         borders = np.flatnonzero(word[1:] == word[:-1])
         pairs, which = np.unique(flat[borders] * self.size + flat[borders + 1], return_inverse=True)
@@ -176,6 +144,7 @@ class _Encoder:
         self.added = {t.content: np.array([i], "<u4").tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.words: dict[str, bytes] = {}
+        self.recent: set[str] = set()
 
     def _words(self, text: str) -> list[str]:
         if OTHER_SCRIPTS.search(text):
@@ -184,15 +153,18 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers. Added tokens in a text are found first."""
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
         cut = [[self.added.get(part) or self._words(part) for part in (self.cut.split(t) if self.cut else [t])] for t in texts]
-        new = list({w for parts in cut for part in parts if isinstance(part, list) for w in part}.difference(self.words))
+        new = list(set().union(*[part for parts in cut for part in parts if isinstance(part, list)]).difference(self.words))
         self.words |= {w: array("I", ids).tobytes() for w, ids in zip(new, self.vocabulary.encode([w.encode() for w in new]))}
         found = [b"".join([p if isinstance(p, bytes) else b"".join(map(self.words.__getitem__, p)) for p in parts]) for parts in cut]
         for word in new:
             if len(word) > LONGEST_WORD:
                 del self.words[word]
+        if len(self.words) > MOST_WORDS:  # only what the second half of the way there has used stays
+            self.words = {w: self.words[w] for w in self.recent if w in self.words}
+            self.recent = set()
+        elif len(self.words) > MOST_WORDS // 2:
+            self.recent.update(*[part for parts in cut for part in parts if isinstance(part, list)])
         return found
 
 
@@ -202,8 +174,26 @@ def _encoder(definition: str) -> _Encoder:
 
 
 @lru_cache(maxsize=1)
-def _pieces(definition: str) -> dict[int, bytes]:
-    return {i: token_bytes(t) for t, i in Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).items()}
+def _pieces(definition: str) -> pa.Array:
+    """What each id stands for; nothing for ids that aren't used."""
+    tokenizer = Tokenizer.from_str(definition)
+    pieces = [b""] * (max(tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 2)
+    for token, i in tokenizer.get_vocab(with_added_tokens=True).items():
+        pieces[i] = token_bytes(token)
+    return pa.array(pieces, pa.binary())
+
+
+def _decoded(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    flat = ids.flatten()
+    unknown = pc.fill_null(pc.or_(pc.less(flat, 0), pc.greater_equal(flat, len(pieces))), True)
+    flat = pc.if_else(unknown, len(pieces) - 1, flat)
+    starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())]).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), pieces.take(flat)), b"")
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:  # some bytes aren't UTF-8
+        texts = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
+    return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
 
 
 #: Texts encoded together.
@@ -257,8 +247,7 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, TOGETHER):
                 some = batch.slice(at, TOGETHER)
-                texts = [None if ids is None else b"".join([pieces.get(i, b"") for i in ids]).decode(errors="replace") for ids in some["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*some.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*some.columns, _decoded(some["ids"], pieces)], [*some.schema.names, "decoded"])
 
     rows = rows.drop("decoded")
     return rows.mapInArrow(run, rows.select("*", F.lit(None).cast("string").alias("decoded")).schema)
