@@ -31,10 +31,10 @@ from riskframe.llm.bpe import token_bytes
 from riskframe.llm.tokens import SPACE
 from riskframe.sources.workspace import fresh_folder
 
-#: A worker's dictionary of aligned units starts anew at this many entries.
-MOST_UNITS = 200_000
+#: At this many entries, a worker's dictionary of aligned units keeps only those of the last block.
+MOST_UNITS = 250_000
 #: Texts share a block until they hold so many units.
-BLOCK_UNITS = 500_000
+BLOCK_UNITS = 250_000
 MARK = "▁"  # stands for a space in sentencepiece vocabularies
 
 
@@ -141,8 +141,6 @@ class Aligner:
 
     def find(self, units: list[str]) -> list[Unit | None]:
         """``align``, for units that aren't known yet. A mark after a letter is a unit of its own."""
-        if len(self.units) > MOST_UNITS:
-            self.units = dict(self.single)
         new = [u for u in units if u not in self.units]
         marked = [u for u in new if u[-1] in self.single and u[-2:-1].isalpha()]
         stems = list({*new}.difference(marked).union(u[:-1] for u in marked).difference(self.units))
@@ -152,9 +150,11 @@ class Aligner:
             stem, mark = self.units[u[:-1]], self.single[u[-1]]
             self.units[u] = stem and Unit(stem.n_a + 1, stem.n_b + 1, stem.n_groups + 1, f"{stem.text};{mark.text}", stem.pairs + mark.pairs, stem.times + mark.times)
         found = [self.units[u] for u in units]
+        if len(self.units) > MOST_UNITS:
+            self.units = self.single | dict(zip(units, found))
         for u in {*new, *stems}:
             if len(u) > 100:
-                del self.units[u]
+                self.units.pop(u, None)
         return found
 
 
