@@ -17,8 +17,7 @@ from riskframe.sources.workspace import fresh_folder
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents with a toxicity of 0.5 or more, as learned from the labels of ``tables_dir``."""
     labels = read_table(spark, tables_dir, "labels").selectExpr("doc_id", "toxic AS label")
-    labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(read_table(spark, tables_dir, "documents"), labels))
     return scored.where("toxicity < 0.5").select(*docs.columns)
 
 

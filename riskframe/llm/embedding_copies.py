@@ -22,20 +22,26 @@ from riskframe.sources.workspace import ensure_checkpoint_dir
 
 #: Vectors in a shard, about.
 SHARD_ROWS = 8_192
-BEAM = 32
-#: A task compares so many of its vectors with all others; its beams widen until they find this share of the links.
+#: Beams start with the first of these widths; the next one follows where an audit finds too few links.
+BEAMS = (32, 64, 128)
+#: The audit compares so many vectors with all others, and wants this share of each one's links, on average.
 AUDITED, RECALL = 256, 0.99
 
 
 def search(graph: hnsw.Graph, queries: np.ndarray, least: float) -> np.ndarray:
-    """``hnsw.within``, with beams widened until a brute-force audit of some queries passes."""
+    """``hnsw.within``, with beams widened until a brute-force audit of some queries passes.
+
+    Where no beam is wide enough, all queries are compared with all vectors of the graph.
+    """
     step = -(-len(queries) // AUDITED)
-    truth, beam = queries[::step] @ graph.vectors.T >= least, BEAM
-    while True:
+    truth = queries[::step] @ graph.vectors.T >= least
+    links = truth.sum(1)
+    for beam in BEAMS:
         found = hnsw.within(graph, queries, least, beam)
-        if (found[::step] & truth).sum() >= RECALL * truth.sum() or beam >= len(graph.vectors):
+        recall = (found[::step] & truth).sum(1)[links > 0] / links[links > 0]
+        if not len(recall) or recall.mean() >= RECALL:
             return found
-        beam *= 2
+    return np.concatenate([queries[at : at + 1024] @ graph.vectors.T >= least for at in range(0, len(queries), 1024)])
 
 
 def _groups(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -111,9 +111,32 @@ def build(vectors: np.ndarray, seed: int = 0) -> Graph:
             entry = _entries(graph, vectors[new]) if graph.layers else np.full(len(new), order[0])
             _insert(vectors, layer, new, entry)
         graph.layers.append(layer)
+    _bridge(graph)
     return graph
 
 
+def _bridge(graph: Graph) -> None:
+    """Gives every vector that links don't reach, or one of its group, a link from the most similar one that they do.
+
+    Dense groups of near copies otherwise keep all their links to themselves.
+    Each vector of the bottom layer has one more place for such a link.
+    """
+    bottom, vectors = graph.layers[-1], graph.vectors
+    bottom.links = np.concatenate([bottom.links, np.full((len(vectors), 1), -1)], 1)
+    reached, new = np.zeros(len(vectors) + 1, bool), bottom.order[:1]
+    while True:
+        while len(new):
+            reached[new] = True
+            new = np.unique(bottom.links[new])
+            new = new[(new >= 0) & ~reached[new]]
+        cut_off = np.flatnonzero(~reached[:-1])
+        if not len(cut_off):
+            return
+        free = np.flatnonzero(reached[:-1] & (bottom.links[:, -1] < 0))
+        bottom.links[free[(vectors[free] @ vectors[cut_off[0]]).argmax()], -1] = cut_off[0]
+        new = cut_off[:1]
+
+
 def _entries(graph: Graph, queries: np.ndarray, above: int | None = None) -> np.ndarray:
     """Where to enter the layer under the first ``above`` layers (under all of them, by default)."""
     entry = np.full(len(queries), graph.layers[0].order[0])

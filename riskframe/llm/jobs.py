@@ -75,11 +75,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, docs: DataFrame, label: str, learnt: Column | None = None) -> DataFrame:
-    """Texts of ``docs`` with their ``label``, where the labels row satisfies ``learnt``."""
-    labels = read_table(spark, tables_dir, "labels")
-    labels = labels.where(learnt) if learnt is not None else labels
-    return docs.join(labels.select("doc_id", F.col(label).alias("label")), "doc_id").select("text", "label")
+def _labels(spark: SparkSession, tables_dir: str, label: str, learnt: Column) -> DataFrame:
+    """``doc_id, label`` of the labels that a model may learn from."""
+    return read_table(spark, tables_dir, "labels").where(learnt).select("doc_id", F.col(label).alias("label"))
 
 
 def _fold(folds: int) -> Column:
@@ -93,7 +91,7 @@ def _scored(rows: DataFrame, held_out: Column, score: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(_labelled(spark, tables_dir, docs, "toxic", _fold(5) != 0))
+    model = toxicity.fit_toxicity(docs, _labels(spark, tables_dir, "toxic", _fold(5) != 0))
     return _scored(toxicity.score_toxicity(docs, model).drop("text"), _fold(5) == 0, "toxicity")
 
 
@@ -108,7 +106,7 @@ def page_archives(spark: SparkSession, tables_dir: str, folder: str | None = Non
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labels."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = quality.fit_quality(_labelled(spark, tables_dir, docs, "quality", _fold(3) != 1))
+    model = quality.fit_quality(docs, _labels(spark, tables_dir, "quality", _fold(3) != 1))
     return _scored(quality.score_quality(docs, model, "doc_id"), _fold(3) == 1, "quality")
 
 

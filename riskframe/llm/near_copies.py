@@ -29,7 +29,7 @@ BINS = BANDS * BAND_BINS
 #: 16 bins leave 4 bits each in one number.
 MARK_SHIFTS = np.arange(0, 64, 4, dtype=np.uint64)
 #: A worker's dictionary of word hashes starts anew at this many entries.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 100_000
 #: Arrays of shingles are handed on once they hold so many bytes.
 BATCH_BYTES = 8 << 20
 
@@ -117,6 +117,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                  *[pa.array([found[i] for found in sketches], pa.list_(pa.int64())) for i in range(2)]],
                 ["doc_id", "n_shingles", "set_id", "bands", "marks"],
             )
+        _WORDS.clear()  # the worker lives on, for other stages
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_id binary, bands array<long>, marks array<long>")
@@ -142,6 +143,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                     ids, sets, held = [], [], 0
             if ids:
                 yield out()
+        _WORDS.clear()
 
     return docs.mapInArrow(run, "node long, hashes array<long>, coarse array<short>")
 

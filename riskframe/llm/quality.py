@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.sources.workspace import ensure_checkpoint_dir
+from riskframe.llm.samples import labelled_sample
 
 
 def statistics(text: Column, words: Column) -> dict[str, Column]:
@@ -90,17 +90,13 @@ def _paths(node, names: list[str], bounds: dict[str, tuple[float, float]]) -> se
     return found
 
 
-def fit_quality(labelled: DataFrame, rows: int = 20_000, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> QualityModel:
-    """Learns from ``text`` and ``label`` (1 good, 0 poor; other rows are left out).
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 20_000, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> QualityModel:
+    """Learns from the ``text`` of ``docs`` and the ``label`` (1 good, 0 poor) that ``labels`` has for its ``doc_id``.
 
-    At most about ``rows`` labelled documents are used, picked by a hash of the
-    text. With one label only, or none, every text gets the same score.
+    At most ``rows`` labelled documents are used (see ``labelled_sample``). With
+    one label only, or none, every text gets the same score.
     """
-    ensure_checkpoint_dir(labelled.sparkSession)
-    labelled = labelled.where("label IN (0, 1)")
-    total = labelled.count()
-    if total > rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    labelled = labelled_sample(docs, labels, rows)
     sample = _with_statistics(labelled.withColumn("label", F.col("label").cast("double")), "label").checkpoint()
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(counts) < 2:

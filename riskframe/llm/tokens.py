@@ -8,6 +8,7 @@ dictionary, which turns almost all of the tokenizing into look-ups.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -47,7 +48,8 @@ class _Units(dict):
 
     def __missing__(self, unit: str):
         word = unit.lower() if self.lowers else unit
-        if unit[-1:] in ENDS and unit[-2:-1].isalpha():  # letters never share a pre-token with these
+        if unit[-1:] in ENDS and unit[-2:-1].isalpha() and len(unicodedata.normalize("NFC", unit[-2]).lower()) == 1:
+            # letters never share a pre-token with these, unless they end in a mark of their own when normalized
             value = self[unit[:-1]] + self[unit[-1]]
         elif max(unit, default="~") < LATIN_END and (word if self.lowers else word.removeprefix(" ")).isalpha():
             # one pre-token that needs no normalizing, which is most of the work

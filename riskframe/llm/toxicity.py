@@ -18,12 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.samples import labelled_sample
+
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"[^\W_]+")
 #: Besides whole words, their beginnings of these lengths are terms; they stand for inflected forms.
 STEMS = (4, 5)
 #: Terms kept, and in how many sampled documents each must be.
-MOST_TERMS, LEAST_DOCS = 400, 12
+MOST_TERMS, LEAST_DOCS = 1_000, 8
+#: Labelled documents that a fit uses at most.
+SAMPLE_ROWS = 20_000
+#: Terms that a task counts before it hands the counts on.
+MOST_COUNTED = 50_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 seen[label.as_py()].update({t for w in set(WORD.findall(text.as_py().lower())) for t in terms(w)})
-                if len(seen[0]) + len(seen[1]) > 500_000:
+                if len(seen[0]) + len(seen[1]) > MOST_COUNTED:
                     yield out()
         yield out()
 
@@ -94,22 +100,19 @@ def _fit(labels: np.ndarray, docs: np.ndarray, sentence: np.ndarray, term: np.nd
     return weights, bias
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = 20_000) -> ToxicityModel:
-    """Learns from ``text`` and ``label`` (0 or 1; other rows are left out).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learns from the ``text`` of ``docs`` and the ``label`` (0 or 1) that ``labels`` has for its ``doc_id``.
 
-    At most about ``rows`` labelled documents are used, picked by a hash of the
-    text; that bounds what reaches the driver. Without both labels the model
-    knows no terms and gives every text a score of 0.
+    At most ``rows`` labelled documents are used (see ``labelled_sample``); that
+    bounds what reaches the driver. Without both labels the model knows no terms
+    and gives every text a score of 0.
     """
-    labelled = labelled.where("label IN (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    total = labelled.count()
-    if total > rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    labelled = labelled_sample(docs, labels, rows)
     counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         return ToxicityModel({}, -10.0)
     lift = F.col("toxic") / counts[1] - F.col("clean") / counts[0]
-    best = _term_counts(labelled).where(F.col("toxic") + F.col("clean") >= min(LEAST_DOCS, 1 + total // 100)).where(
+    best = _term_counts(labelled).where(F.col("toxic") + F.col("clean") >= min(LEAST_DOCS, 1 + sum(counts.values()) // 100)).where(
         F.col("toxic") / counts[1] > 3 * F.col("clean") / counts[0]).orderBy(lift.desc(), "term").limit(MOST_TERMS).collect()
     vocabulary = {r.term: i for i, r in enumerate(best)}
 

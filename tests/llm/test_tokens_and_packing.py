@@ -78,3 +78,22 @@ def test_pieces_that_fill_sequences_in_pairs(spark):
     pieces = spark.createDataFrame([(600, "x")] * 999 + [(400, "y")] * 999, "length int, offset string").repartition(17)
     assert check_layout(packing.pack(pieces, 1000).collect(), 1000) <= 1010
     assert packing.pack(pieces.limit(0), 1000).collect() == []
+
+
+def test_merge_groups_stay_bounded():
+    for partitions in (64, 512):
+        sizes = {g: 2_000 for g in range(partitions)} | {7: 90_000}
+        following = packing.next_groups(sizes, 50_000)
+        held = defaultdict(int)
+        for g, n in sizes.items():
+            held[following[g]] += n
+        assert sorted(held.values())[-2:] == [16_000, 90_000] and len(held) < partitions / 7
+    assert packing.next_groups({0: 40_000, 1: 40_000}, 50_000) == {0: 0, 1: 1} and packing.next_groups({}, 5) == {}
+
+
+def test_pieces_that_fit_nowhere_are_merged_only_once(spark, monkeypatch):
+    merges = []
+    monkeypatch.setattr(packing, "_merger", lambda *a, of=packing._merger: merges.append(a) or of(*a))
+    pieces = spark.range(6400).selectExpr("id", "1100 + id % 800 AS length", "'x' AS open", "'y' AS pack_group").repartition(64)
+    got = packing.pack(pieces, 2048)
+    assert check_layout(got.collect(), 2048) == 6400 and len(merges) <= 2 and got.columns[:4] == pieces.columns

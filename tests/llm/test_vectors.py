@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from riskframe.llm import embedding_copies, jobs, vector_search
+from riskframe.llm import embedding_copies, hnsw, jobs, vector_search
 
 ODD = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
 
@@ -77,3 +77,19 @@ def test_ties_odd_vectors_and_several_blocks(spark, monkeypatch):
 def test_fewer_candidates_than_wanted(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert sorted(map(tuple, vector_search.top_k(vectors, vectors).collect())) == [(0, 1, 1, 256 * 512), (1, 1, 0, 256 * 512)]
+
+
+def test_every_vector_can_be_reached_and_found():
+    """Three thousand near copies of one vector among others, which leave few links to the rest."""
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(5000, 24))
+    vectors[:3000] = vectors[0] + 0.03 * random.normal(size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = hnsw.build(vectors)
+    reached, new = {int(graph.layers[-1].order[0])}, {int(graph.layers[-1].order[0])}
+    while new:
+        new = {int(x) for x in graph.layers[-1].links[list(new)].ravel() if x >= 0} - reached
+        reached |= new
+    assert len(reached) == 5000
+    truth = vectors @ vectors.T >= 0.93
+    assert (embedding_copies.search(graph, vectors, 0.93) & truth).sum() >= 0.99 * truth.sum()
