@@ -13,6 +13,7 @@ import tempfile
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 WORKSPACE_NAME = "riskframe"
@@ -89,6 +90,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def reachable(spark: SparkSession, path: str) -> bool:
+    """``exists``, but False for stores that this cluster has no client for."""
+    try:
+        return exists(spark, path)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "UnsupportedFileSystemException":
+            raise
+        return False
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """Short id of all files under ``paths`` (path, size, modification time), to reuse fitted results."""
     jvm = spark.sparkContext._jvm

@@ -118,13 +118,29 @@ def test_split_of_a_hot_repeated_row_is_exact(spark, monkeypatch):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, ops.stratified_split(df.repartition(5)).collect()))
 
 
-def test_an_earlier_better_fit_is_served(spark, tiny, tmp_path, monkeypatch):
+def test_the_best_loadable_fit_is_chosen_when_scoring(spark, tiny, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "checkpoint_root", lambda spark: str(tmp_path))
     rows, runs = training._rows(spark, tiny), spark.read.parquet(f"{tiny}/model_runs.parquet")
-    first = training.fit_and_record(spark, rows, runs, str(tmp_path / "first"))
-    best = spark.read.parquet(str(tmp_path / "first" / "runs")).where(F.col("run_id") == first["served_run_id"])
-    best.withColumns({"run_id": F.lit("earlier"), "auc": F.lit(1.5)}).write.mode("append").parquet(workspace.workspace(spark, "run_records", "fits"))
-    assert training.fit_and_record(spark, rows, runs, str(tmp_path / "second"))["served_run_id"] == "earlier"
+    assert training.served_run(spark, runs) is None  # their models lie in a store that can't be read here
+    training.fit_and_record(spark, rows, runs, str(tmp_path / "first"))
+    ours = spark.read.parquet(str(tmp_path / "first" / "runs"))
+    assert training.served_run(spark, runs).auc == max(r.auc for r in ours.collect())
+
+    def better(name, auc):
+        return ours.limit(1).withColumns({"run_id": F.lit(name), "auc": F.lit(auc)})
+
+    listed = runs.select(*training.RUN_COLUMNS).unionByName(better("listed", 1.5).select(*training.RUN_COLUMNS))
+    assert training.served_run(spark, listed).run_id == "listed"
+    better("later", 2.0).write.mode("append").parquet(workspace.workspace(spark, "run_records", "fits"))
+    assert training.served_run(spark, listed).run_id == "later"
+    better("lost", 3.0).withColumn("artifact_uri", F.lit(str(tmp_path / "gone"))).write.mode("append").parquet(workspace.workspace(spark, "run_records", "fits"))
+    assert training.served_run(spark, listed).run_id == "later"
+
+
+def test_forest_rows_are_bounded(spark):
+    rows = spark.range(10_000).selectExpr("id % 2 AS x")
+    assert training._forest_sample(rows, 10_000, 10_000) is rows
+    assert 800 < training._forest_sample(rows, 10_000, 1_000).where("x = 1").count() * 2 < 1_200
 
 
 def test_any_changed_file_changes_the_fingerprint(spark, tmp_path):
