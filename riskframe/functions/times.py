@@ -7,6 +7,8 @@ explicit ``Z`` offset yields an absolute instant, so results do not depend on
 the session time zone.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,24 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_LAYOUT), F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
 
 
+def layout_expression(layout: str) -> str:
+    """Regular expression for texts in a layout of numeric fields, such as ``dd/MM/yyyy HH:mm:ss`` or ``yyyy-MM-dd'T'HH:mm:ssxxx``."""
+    out = []
+    for quoted, field, _, other in re.findall(r"'([^']*)'|(([A-Za-z])\3*)|([^A-Za-z'])", layout):
+        digits = "[+-][0-9]{2}:[0-9]{2}" if field == "xxx" else f"[0-9]{{{len(field)}}}"
+        out.append(digits if field else re.escape(quoted or other))
+    return "^" + "".join(out) + "$"
+
+
+def parse_time_in(text: Column, layout: str) -> Column:
+    """The instant that ``text`` names in ``layout``, else NULL; UTC where the layout has no offset (``xxx``).
+
+    Fields have exactly as many digits as ``layout`` has letters.
+    """
+    offset = ("", "") if "xxx" in layout else ("+00:00", "xxx")
+    return F.when(text.rlike(layout_expression(layout)), F.try_to_timestamp(F.concat(text, F.lit(offset[0])), F.lit(layout + offset[1])))
+
+
 def is_invalid_event_time(text: Column) -> Column:
     """True where the text is present but is not a valid event time."""
     return text.isNotNull() & parse_event_time(text).isNull()

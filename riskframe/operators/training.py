@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -222,6 +222,15 @@ def forest_pipeline(scaler, trees: int = 100, seed: int = 42, features: list[str
     return Pipeline(stages=[standardizer(scaler, features), assembler(features), rf])
 
 
+def boosting_pipeline(scaler, rounds: int = 40, depth: int = 3, seed: int = 42, features: list[str] = FEATURES, label: str = LABEL) -> Pipeline:
+    """Gradient-boosted trees: ``rounds`` shallow trees, each fitted to what the ones before it got wrong."""
+    trees = GBTClassifier(
+        featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth, stepSize=0.1, maxBins=128, seed=seed,
+        cacheNodeIds=True, checkpointInterval=10,
+    )
+    return Pipeline(stages=[standardizer(scaler, features), assembler(features), trees])
+
+
 def probability_of_one(scored: DataFrame) -> DataFrame:
     """Add ``risk_probability`` (class-1 probability) and an integer ``prediction`` (> 0.5)."""
     from pyspark.ml.functions import vector_to_array

@@ -12,7 +12,7 @@ with a positional schema) and casts each column by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,23 @@ class HeaderMismatch(ValueError):
 
 
 FILE_ROWS = 1_000_000
-"""Rows per written file. Text can hold line breaks, so a file is read by one task."""
+"""Rows per written file. A file whose text holds line breaks is read by one task."""
+
+
+def has_line_breaks_in_text(spark: SparkSession, path: str) -> bool:
+    """Whether a record may span lines: some line leaves a quote open, or holds a carriage return."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not lines.where((quotes % 2 == 1) | F.col("value").contains("\r")).isEmpty()
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text. A file with another header than the first is an error when it is read."""
+    """All columns as text. A file with another header than the first is an error when it is read.
+
+    Where every record is one line, large files are split among tasks.
+    """
     reader = spark.read.options(**{k: v for k, v in _OPTIONS.items() if k != "emptyValue"}).options(
-        emptyValue=EMPTY_TEXT_MARK, inferSchema="false", multiLine="true")
+        emptyValue=EMPTY_TEXT_MARK, inferSchema="false", multiLine=has_line_breaks_in_text(spark, path))
     header = reader.csv(path).columns
     text = T.StructType([T.StructField(c, T.StringType()) for c in header])
     return reader.option("enforceSchema", "false").schema(text).csv(path) if header else reader.csv(path)
@@ -65,10 +75,15 @@ def write_headed_csv(df: DataFrame, path: str) -> None:
     out.write.mode("overwrite").options(**_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
+def present_text(name: str) -> Column:
+    """Column ``name`` as it was written, empty text included."""
+    return F.when(F.col(name) == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col(name))
+
+
 def _cast(name: str, dtype: T.DataType):
     c = F.col(name)
     if isinstance(dtype, T.StringType):
-        return F.when(c == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(c).alias(name)
+        return present_text(name).alias(name)
     if isinstance(dtype, T.TimestampType):
         return F.to_timestamp(c, TIMESTAMP_TEXT).alias(name)
     return c.cast(dtype).alias(name)
@@ -109,7 +124,7 @@ TRANSACTION_TYPES = {
 TRANSACTION_REQUIRED = ["transaction_id", "customer_id", "transaction_start_time", "value"]
 
 
-def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
@@ -131,13 +146,13 @@ def read_transactions_csv(spark: SparkSession, path: str, time_pattern: str | No
     numeric columns are cast, and any other column is kept as text. Text
     ``NA``, ``None`` and ``null`` count as missing, as in common CSV readers.
     """
-    df = _read_text_columns(spark, path)
+    df = read_text_columns(spark, path)
     missing = [c for c in TRANSACTION_REQUIRED if c not in df.columns]
     if missing:
         raise HeaderMismatch(f"transaction file lacks columns {missing}")
     cols = []
     for c in df.columns:
-        text = F.when(F.col(c) == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col(c))
+        text = present_text(c)
         text = F.when(text.isin("NA", "None", "null"), F.lit(None)).otherwise(text)
         dtype = TRANSACTION_TYPES.get(c)
         if dtype is None:
@@ -155,7 +170,7 @@ def read_transactions_csv(spark: SparkSession, path: str, time_pattern: str | No
 
 def read_training_csv(spark: SparkSession, path: str, features: list[str], label: str) -> DataFrame:
     """An exported training table: the features and label (cast to double / int), key kept if present."""
-    df = _read_text_columns(spark, path)
+    df = read_text_columns(spark, path)
     missing = [c for c in [*features, label] if c not in df.columns]
     if missing:
         raise HeaderMismatch(f"training file lacks columns {missing}")

@@ -139,8 +139,8 @@ def test_the_best_loadable_fit_is_chosen_when_scoring(spark, tiny, tmp_path, mon
 
 def test_forest_rows_are_bounded(spark):
     rows = spark.range(10_000).selectExpr("id % 2 AS x")
-    assert training._forest_sample(rows, 10_000, 10_000) is rows
-    assert 800 < training._forest_sample(rows, 10_000, 1_000).where("x = 1").count() * 2 < 1_200
+    assert training.forest_sample(rows, 10_000, 10_000) is rows
+    assert 800 < training.forest_sample(rows, 10_000, 1_000).where("x = 1").count() * 2 < 1_200
 
 
 def test_any_changed_file_changes_the_fingerprint(spark, tmp_path):
