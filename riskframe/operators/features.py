@@ -152,3 +152,34 @@ def customer_features_window(transactions: DataFrame, snapshot: datetime | None
         whole_days(F.max("_t"), F.max("_at")).alias("recency"),
         F.count(F.when(recent, F.col("transaction_id"))).alias("frequency"),
     ).withColumn("monetary", F.col("total_transaction_value"))
+
+
+def behaviour_labels(transactions: DataFrame, days_back: tuple[int, ...] = (30, 60, 90), horizon: int = 30) -> DataFrame:
+    """The seven features at past cut-offs, with ``went_silent``: 1 where no transaction follows within ``horizon`` days.
+
+    Cut-offs lie ``days_back`` 24-hour periods before the snapshot. Only rows
+    before a cut-off shape its features, only later ones its label. One
+    ``groupBy`` serves all cut-offs; rows without a valid time or customer
+    don't count.
+    """
+    snapshot = F.unix_micros(snapshot_date(transactions).select("snapshot_time").scalar())
+    cutoffs = F.array(*[snapshot - F.lit(d * MICROS_PER_DAY) for d in days_back])
+    rows = transactions.select(
+        "customer_id", "transaction_id", F.unix_micros(parse_event_time(F.col("transaction_start_time"))).alias("_t"), nan_to_null(F.col("value")).alias("_v"),
+    ).dropna(subset=["customer_id", "_t"]).select("*", F.explode(cutoffs).alias("_cutoff"))
+    before, after = F.col("_t") < F.col("_cutoff"), F.col("_t") - F.col("_cutoff")
+    value = F.when(before, F.col("_v"))
+    last = F.max(F.when(before, F.col("_t")))
+    found = rows.groupBy("_cutoff", "customer_id").agg(
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("total_transaction_value"),
+        F.avg(value).alias("avg_transaction_value"),
+        F.count(value).alias("transaction_count"),
+        F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("std_dev_transaction_value"),
+        last.alias("_last"),
+        F.count(F.when(before, F.col("transaction_id"))).alias("frequency"),
+        F.min(F.when((after >= 0) & (after < horizon * MICROS_PER_DAY), 0).otherwise(1)).alias("went_silent"),
+    ).where("_last IS NOT NULL")
+    recency = F.floor((F.col("_cutoff") - F.col("_last")) / MICROS_PER_DAY).cast("long")
+    return found.select(
+        F.timestamp_micros("_cutoff").alias("cutoff"), "customer_id", *VALUE_COLUMNS, recency.alias("recency"), "frequency",
+        F.col("total_transaction_value").alias("monetary"), "went_silent")

@@ -8,6 +8,7 @@ import pytest
 from riskframe.operators import dormancy
 from riskframe.plans import behaviour
 from riskframe.sources.tables import read_table
+from tests.conftest import assert_matches_sql
 
 
 def moment(text):
@@ -66,3 +67,9 @@ def test_dormancy_without_rows(spark):
     table = spark.createDataFrame([], "customer_id string, transaction_start_time string")
     customers = dormancy.rhythms(table)
     assert dormancy.dormancy(customers, dormancy.survival_curve(dormancy.event_gaps(table), customers)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_labels_from_later_behaviour(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_matches_sql(behaviour.behaviour_training_table(spark, tables_dir), tables_dir, behaviour.BEHAVIOUR_TRAINING_TABLE_SQL)
