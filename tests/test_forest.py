@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.operators import training
-from riskframe.operators.forest import grow_tree
+from riskframe.operators.forest import ForestModel, grow_tree
 
 
 def test_a_tree_grows_until_its_leaves_are_pure():
@@ -37,3 +37,23 @@ def test_trees_draw_few_rows_each_but_from_the_whole_table(spark, tmp_path):
     assert sum(r.y == r.prediction for r in scores) > 5900
     shares = dict(training.importances(model, ["a", "b"]))
     assert shares["a"] > 0.8 and sum(shares.values()) == pytest.approx(1)
+
+
+def test_answers_are_those_of_a_walk_down_every_tree_without_the_node_table(spark, tmp_path, monkeypatch):
+    table = spark.range(3000).select(F.rand(1).alias("a"), F.rand(2).alias("b"), (F.rand(3) * 4).cast("int").alias("c"))
+    table = table.withColumn("y", (F.col("a") + F.col("b") * F.rand(4) > 0.8).cast("int")).localCheckpoint()
+    names = ["a", "b", "c"]
+    model = training.forest_pipeline(training.fitted_scaler(table, names), trees=7, features=names, label="y").fit(table)
+    trees = {}
+    for r in model.stages[-1].nodes.collect():
+        trees.setdefault(r.treeID, {})[r.nodeData.id] = r.nodeData
+
+    def walk(nodes, x):
+        node = nodes[0]
+        while node.leftChild >= 0:
+            node = nodes[node.rightChild if x[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0] else node.leftChild]
+        return node.impurityStats[1] / sum(node.impurityStats)
+
+    monkeypatch.setattr(ForestModel, "table", None)  # all nodes at once don't fit the driver for large forests
+    for r in model.transform(table).limit(500).collect():
+        assert r.probability[1] == pytest.approx(sum(walk(t, r.features) for t in trees.values()) / 7)
