@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from riskframe.functions.requests import REQUEST_FIELDS
 from riskframe.operators import requests as ops
 from riskframe.plans import requests as plans
@@ -142,3 +144,9 @@ def test_only_one_whole_object_is_accepted(spark):
     rows = spark.createDataFrame([(i, "c", None, None, b) for i, b in enumerate(bodies)], "request_id long, customer_id string, sent_at timestamp, received_at timestamp, body string")
     assert sorted(r.request_id for r in ops.validate_requests(rows).collect()) == [0, 1, 2]
     assert {tuple(r.errors) for r in ops.rejected_requests(rows).collect()} == {("malformed",)}
+
+
+def test_a_single_file_of_requests_is_parsed_by_many_tasks(spark, tmp_path):
+    _requests(spark, ['{"Recency": 1}'] * 200).coalesce(1).write.parquet(str(tmp_path / "one"))
+    checked = ops.checked_once(spark.read.parquet(str(tmp_path / "one")))
+    assert checked.where("errors IS NOT NULL").select(F.spark_partition_id()).distinct().count() > 1
