@@ -29,7 +29,7 @@ def customer_state_query(stream: DataFrame, table: str, checkpoint: str, compact
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed.write_batch(batch, table, batch_id)
         if keyed.due(batch_id, compact_every):
-            keyed.compact(batch.sparkSession, table, ["customer_id"], [F.col(c) for c in ORDER], batch_id)
+            keyed.compact(batch.sparkSession, table, ["customer_id"], ORDER, batch_id)
 
     return (
         aggregates.writeStream.outputMode("update")
@@ -43,7 +43,7 @@ def run_customer_state(stream: DataFrame, table: str, checkpoint: str, compact_e
 
 
 def current_aggregates(spark: SparkSession, table: str) -> DataFrame:
-    cur = keyed.current(spark, table, ["customer_id"], [F.col(c) for c in ORDER])
+    cur = keyed.current(spark, table, ["customer_id"], ORDER)
     return cur.drop(keyed.BATCH_COLUMN)
 
 

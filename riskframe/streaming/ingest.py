@@ -12,7 +12,6 @@ has to live in the state store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import quality as quality_ops
 from riskframe.streaming import keyed
@@ -30,7 +29,7 @@ def ingest_query(stream: DataFrame, clean_table: str, quarantine_table: str, che
         keyed.write_batch(quality_ops.quarantined_with_reason(batch), quarantine_table, batch_id)
         keyed.write_batch(quality_ops.latest_versions(batch), clean_table, batch_id)
         if keyed.due(batch_id, compact_every):
-            keyed.compact(batch.sparkSession, clean_table, ["transaction_id"], [F.col(c) for c in VERSION_ORDER], batch_id)
+            keyed.compact(batch.sparkSession, clean_table, ["transaction_id"], VERSION_ORDER, batch_id)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
 
@@ -42,5 +41,5 @@ def run_ingest(stream: DataFrame, clean_table: str, quarantine_table: str, check
 
 def current_clean(spark: SparkSession, clean_table: str) -> DataFrame:
     """One row per transaction id: the winning version over every batch so far."""
-    cur = keyed.current(spark, clean_table, ["transaction_id"], [F.col(c) for c in VERSION_ORDER])
+    cur = keyed.current(spark, clean_table, ["transaction_id"], VERSION_ORDER)
     return cur.select(*quality_ops.CLEAN_COLUMNS)

@@ -115,6 +115,18 @@ def test_compaction_reads_only_newer_batches(spark, tmp_path):
     assert got == {"a": 2, "b": 3}
 
 
+def test_a_compacted_table_is_read_without_merging_and_rows_travel_once(spark, tmp_path):
+    table, rows = str(tmp_path / "t"), spark.createDataFrame([("a", 1, 7), ("a", 2, None), ("b", None, 5)], "k string, v long, w long")
+    keyed.write_batch(rows, table, 0)
+    merged = keyed.current(spark, table, ["k"], ["v", "w"])
+    packed = merged._jdf.queryExecution().optimizedPlan().toString().split("max(struct(")[1].split(")")[0]
+    assert packed.count("v, v#") == packed.count("w, w#") == 1
+    keyed.compact(spark, table, ["k"], ["v", "w"], 0)
+    after = keyed.current(spark, table, ["k"], ["v", "w"])
+    assert "Aggregate" not in after._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(after.collect()) == sorted(merged.collect()) == [("a", 2, None, 0), ("b", None, 5, 0)]
+
+
 def test_late_copies_add_nothing_and_late_new_requests_count(spark, tmp_path):
     # Made-up request bodies for the test.
     body = json.dumps({"TotalTransactionValue": 1.0, "AvgTransactionValue": 1.0, "TransactionCount": 1,
