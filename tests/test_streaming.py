@@ -141,3 +141,16 @@ def test_late_copies_add_nothing_and_late_new_requests_count(spark, tmp_path):
         request_stream.run_validate(parquet_stream(spark, feed, first.schema), f"{root}/ok", f"{root}/bad", f"{root}/ck")
     ok = request_stream.appended(spark, f"{root}/ok", request_ops.ACCEPTED_COLUMNS)
     assert sorted(r.request_id for r in ok.collect()) == [1, 2, 4]
+
+
+def test_a_micro_batch_is_not_shuffled_again(spark, tmp_path, monkeypatch):
+    # Made-up request bodies for the test.
+    t0 = dt.datetime(2024, 1, 1)
+    schema = "request_id bigint, customer_id string, sent_at timestamp, received_at timestamp, body string"
+    requests = spark.createDataFrame([(1, "A", t0, t0, "{}"), (1, "A", t0, t0, "{}"), (2, "B", t0, t0, "{bad")], schema)
+    feed, root, plans, write = str(tmp_path / "feed"), str(tmp_path), [], keyed.write_batch
+    monkeypatch.setattr(keyed, "write_batch", lambda batch, *to: (plans.append(batch._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")), write(batch, *to)))
+    _land(requests, feed)
+    request_stream.run_validate(parquet_stream(spark, feed, requests.schema), f"{root}/ok", f"{root}/bad", f"{root}/ck")
+    assert len(plans) == 2 and all(len(p) == 2 and "Aggregate" not in p[0] and "Deduplicate" not in p[0] for p in plans)
+    assert request_stream.appended(spark, f"{root}/bad", ["request_id"]).count() == 2
