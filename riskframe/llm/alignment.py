@@ -1,11 +1,10 @@
 """Which tokens of two tokenizers cover the same stretches of text, and how often they do so in a corpus.
 
-Where tokens of both end at the same byte, the text is cut into groups. The
-spans that the tokenizers report tell where tokens end; in units with letters of
-several bytes, or bytes that have tokens of their own, the tokens' bytes do.
-Each unit of text is aligned once per worker. Documents travel in blocks of
-bounded size, each with a table of its pairs of ids, so that counting pairs over
-the corpus moves one row per block and pair.
+Where tokens of both end at the same byte, the text is cut into groups; the
+tokens' own bytes tell where they end. Each unit of text is aligned once per
+worker. Documents travel in blocks of bounded size, each with a table of its
+pairs of ids, so that counting pairs over the corpus moves one row per block and
+pair.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +30,7 @@ from riskframe.llm.bpe import token_bytes
 from riskframe.llm.tokens import SPACE
 from riskframe.sources.workspace import fresh_folder
 
-#: At this many entries, a worker's dictionary of aligned units keeps only those of the last block.
+#: At this many entries, a worker's dictionary of aligned units drops its oldest, except those of the last block.
 MOST_UNITS = 250_000
 #: Texts share a block until they hold so many units.
 BLOCK_UNITS = 250_000
@@ -86,31 +85,29 @@ class Aligner:
                 self.single[c] = Unit(1, 1, 1, f"{x}|{y}", np.array([x << 32 | y]).tobytes(), np.array([1]).tobytes())
         self.units: dict[str, Unit | None] = dict(self.single)
 
-    def _tokens(self, units: list[str]) -> tuple[list[list[int]], list[list[int]], list[list[int]], list[list[int]]]:
-        """Ids of A's and B's tokens, and where the spans of A's and of B's tokens end."""
+    def _tokens(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of A's and B's tokens."""
         own = [u[0] == " " for u in units]  # B's own space stands for the unit's, else it comes before the unit
-        a = self.a.encode_batch(units, add_special_tokens=False)
-        b = self.b.encode([u[o:] for u, o in zip(units, own)], return_type="offset_mapping", num_threads=1)
-        b_ids = [r["ids"] if o else r["ids"][1:] for r, o in zip(b, own)]
-        b_ends = [[end + o for _, end in (r["offsets"] if o else r["offsets"][1:])] for r, o in zip(b, own)]
-        return [e.ids for e in a], b_ids, [[end for _, end in e.offsets] for e in a], b_ends
+        a = self.a.encode_batch_fast(units, add_special_tokens=False)
+        b = self.b.encode([u[o:] for u, o in zip(units, own)], out_type=int, num_threads=1)
+        return [e.ids for e in a], [x if o else x[1:] for x, o in zip(b, own)]
 
     def align(self, units: list[str]) -> list[Unit | None]:
         """Each unit's tokens in groups; None where the tokens' bytes aren't the unit's."""
-        *ids, a_spans, b_spans = self._tokens(units)
+        ids = self._tokens(units)
         whole = [u.encode() for u in units]
         good = np.ones(len(units), bool)
         if any(b"".join([of[i] for i in chain.from_iterable(side)]) != b"".join(whole) for side, of in zip(ids, self.bytes)):
             good[:] = [all(b"".join([of[i] for i in side[k]]) == w for side, of in zip(ids, self.bytes)) for k, w in enumerate(whole)]
-        sizes, plain = np.array([len(w) for w in whole], np.int64), np.array([len(w) == len(u) for w, u in zip(whole, units)], bool)
+        sizes = np.array([len(w) for w in whole], np.int64)
         base = np.cumsum(sizes) - sizes
         sides = []
-        for side, spans, lengths in zip(ids, (a_spans, b_spans), self.lengths):
+        left_out = np.cumsum(~good * sizes)
+        for side, lengths in zip(ids, self.lengths):
             unit = np.repeat(np.arange(len(units)), [len(x) for x in side])
-            flat, ends = (np.fromiter(chain.from_iterable(x), np.int64, len(unit)) for x in (side, spans))
-            unit, flat, ends = unit[good[unit]], flat[good[unit]], ends[good[unit]]
-            exact = np.cumsum(lengths[flat]) + (np.cumsum(~good * sizes))[unit]  # the units left out lie in between
-            sides.append((flat, unit, np.where(plain[unit], base[unit] + ends, exact)))
+            flat = np.fromiter(chain.from_iterable(side), np.int64, len(unit))
+            unit, flat = unit[good[unit]], flat[good[unit]]
+            sides.append((flat, unit, np.cumsum(lengths[flat]) + left_out[unit]))  # the units left out lie in between
         (a, a_unit, a_ends), (b, b_unit, b_ends) = sides
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         group = np.concatenate([np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)])
@@ -151,7 +148,7 @@ class Aligner:
             self.units[u] = stem and Unit(stem.n_a + 1, stem.n_b + 1, stem.n_groups + 1, f"{stem.text};{mark.text}", stem.pairs + mark.pairs, stem.times + mark.times)
         found = [self.units[u] for u in units]
         if len(self.units) > MOST_UNITS:
-            self.units = self.single | dict(zip(units, found))
+            self.units = self.single | dict(islice(self.units.items(), len(self.units) - MOST_UNITS // 2, None)) | dict(zip(units, found))
         for u in {*new, *stems}:
             if len(u) > 100:
                 self.units.pop(u, None)
@@ -175,7 +172,7 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _block(aligner: Aligner, number: int, ids: list, texts: list[list[str]]) -> pa.RecordBatch:
     """One row with all that is known of some texts, given in units."""
-    numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
+    numbers: defaultdict[str, int] = defaultdict(count().__next__)  # no reference to itself: it must go without the collector
     starts = np.cumsum([0] + [len(t) for t in texts])
     unit = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, starts[-1])
     known = aligner.find(list(numbers))

@@ -1,5 +1,6 @@
 """Aligned tokens against whole texts encoded by both libraries, byte by byte."""
 
+import gc
 import hashlib
 from bisect import bisect_left
 from collections import Counter
@@ -80,3 +81,25 @@ def test_groups_of_texts(spark, docs, files, groups):
     rows = [r for r in enumerate(ODD) if len(r[1] or "") < 100]
     got = {r.doc_id: [(g.a, g.b) for g in r.groups] for r in alignment.aligned_groups(docs(rows), *files).collect()}
     assert got == {i: groups(text) for i, text in rows}
+
+
+def test_blocks_free_their_memory_without_the_collector(files):
+    aligner = alignment._aligner(*alignment._read(*files))
+    texts = [aligner.cut.findall(" made up for this test")]
+    gc.collect()
+    gc.disable()
+    try:
+        alignment._block(aligner, 0, [1], texts)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_full_dictionary_keeps_the_newest_units(files, monkeypatch):
+    monkeypatch.setattr(alignment, "MOST_UNITS", 40)
+    aligner = alignment.Aligner(*alignment._read(*files))
+    for i in range(10):
+        units = [f" u{i}x{j}" for j in range(20)] + [" common"]
+        found = aligner.find(units)
+        assert found == aligner.align(units)
+        assert len(aligner.units) <= 20 + len(units) + len(aligner.single) and all(u in aligner.units for u in units)
